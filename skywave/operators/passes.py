@@ -18,6 +18,10 @@ PASS_COLUMNS = ["client_addr", "server_addr", "at_time", "seq", "p_sat_name", "p
                 "p_rise_time", "p_rise_az", "p_set_time", "p_set_az", "p_up_duration"]
 
 
+TIE_BREAK = ["p_day", "client_addr", "server_addr", "p_rise_time", "p_rise_az", "p_set_time",
+             "p_set_az", "p_up_duration"]
+
+
 def weekday_numbers(passes: DataFrame) -> DataFrame:
     """One row per distinct p_day (NULL included) with its number and row count."""
     return (passes.groupBy("p_day").agg(F.count(F.lit(1)).alias("n"))
@@ -41,7 +45,9 @@ def filter_pass_snapshot(passes: DataFrame, sat_name: str, minute: str) -> DataF
 def _with_previous_weekday(passes: DataFrame) -> DataFrame:
     dow = weekday_number(F.col("p_day"))
     snapshot = minute_12h_text(F.col("at_time"))
-    w = Window.partitionBy("p_sat_name", "_snapshot").orderBy("at_time", "seq", "dow_p_day", "p_day")
+    # Rows tied on (at_time, seq) are ordered by their other fields, so the result
+    # does not depend on the order in which a shuffle delivers them.
+    w = Window.partitionBy("p_sat_name", "_snapshot").orderBy("at_time", "seq", *TIE_BREAK)
     return (passes.withColumn("dow_p_day", dow).withColumn("_snapshot", snapshot)
             .withColumn("lag_dow_p_day",
                         F.coalesce(F.lag("dow_p_day").over(w), F.col("dow_p_day")).cast("int"))
