@@ -39,7 +39,8 @@ def write_time_series(df: DataFrame, path: str, mode: str = "append",
     """
     out = guard_envelope(with_partition_date(df))
     parts = ["at_date"] + (extra_partitions or [])
-    (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    overwrite = "dynamic" if extra_partitions else "static"
+    (out.write.mode(mode).option("partitionOverwriteMode", overwrite)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .option("compression", "zstd")
      .partitionBy(*parts).parquet(path))

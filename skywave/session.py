@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
         import tempfile
         path = tempfile.mkdtemp(prefix="skywave-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

@@ -109,7 +109,10 @@ def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
     # Semi-join on the partition column lets dynamic partition pruning skip other dates.
     rows = stored.join(days, "at_date", "left_semi")
     fresh = daily_stats(fahrenheit_readings(rows, as_of, months))
-    changed = fresh.join(touched, ["time_bucket_1d", "d_city"], "left_semi")
+    # NULL-safe match: readings without a city form their own group.
+    cond = ((fresh["time_bucket_1d"] == touched["time_bucket_1d"])
+            & fresh["d_city"].eqNullSafe(touched["d_city"]))
+    changed = fresh.join(touched, cond, "left_semi")
     _write_changes(changed, rollup_path, batch_id)
 
 

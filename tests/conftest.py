@@ -25,11 +25,10 @@ def spark():
     from skywave.session import build_session
     session = build_session("local[8]", app_name="skywave-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         # Tests run on one machine, so a private temporary folder is the shared folder.
         path = tempfile.mkdtemp(prefix="skywave-tests-")
         session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
     session.stop()
 
