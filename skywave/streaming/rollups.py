@@ -33,10 +33,9 @@ def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files: int | None = None) -> DataFrame:
     """Table ``name`` read as a stream with its fixed schema.
 
-    ``folder`` is watched for new files named ``<name>.parquet`` or, when it is a
-    table folder of part files, for any new part file.
+    ``folder`` is watched for new files whose names end in ``<name>.parquet``.
     """
-    return file_stream(spark, folder, schemas.TABLES[name], f"{name}.parquet", max_files)
+    return file_stream(spark, folder, schemas.TABLES[name], f"*{name}.parquet", max_files)
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None,
