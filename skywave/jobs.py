@@ -21,7 +21,7 @@ from skywave.operators.ordering import shuffle_rows as _shuffle, sort_by_random_
 from skywave.plans import ingest as batch_ingest
 from skywave.plans import rollups, storage, views
 from skywave.session import fresh_subdir, shared_dir, use_utc
-from skywave.sources.captures import scan_capture_lines as _scan_lines
+from skywave.sources.captures import scan_capture_lines as _scan_lines, spread_captures
 from skywave.sources.tables import read_table
 from skywave.streaming import ingest as stream_ingest
 from skywave.streaming import rollups as stream_rollups
@@ -246,7 +246,7 @@ def livespot_rejects(spark, folder):
 
 def _ingest_one(spark, folder, name, parse_fn, path=None):
     path = path or _work(spark, name)
-    rows = parse_fn(_t(spark, folder, "captures"))
+    rows = parse_fn(spread_captures(_t(spark, folder, "captures")))
     storage.write_time_series(rows, path)
     return storage.read_series(spark, path, name)
 

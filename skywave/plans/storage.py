@@ -32,12 +32,18 @@ def with_partition_date(df: DataFrame) -> DataFrame:
 
 
 def write_time_series(df: DataFrame, path: str, mode: str = "append",
-                      extra_partitions: list[str] | None = None) -> None:
-    """Append (or dynamically overwrite) rows into ``path`` partitioned by ``at_date``.
-
-    Rows with a NULL envelope column fail the write before anything commits.
+                      extra_partitions: list[str] | None = None, cluster: bool = True) -> None:
+    """Append (or overwrite) rows into ``path`` partitioned by ``at_date``.
+
+    With ``cluster`` the rows are range-partitioned on (at_date, at_time) first:
+    each task then writes a contiguous run of dates, so a date becomes a few
+    large time-ordered files instead of one small file per task, and a hot date
+    is still split across tasks by the sampled range bounds.  Rows with a NULL
+    envelope column fail the write before anything commits.
     """
     out = guard_envelope(with_partition_date(df))
+    if cluster:
+        out = out.repartitionByRange("at_date", "at_time")
     parts = ["at_date"] + (extra_partitions or [])
     overwrite = "dynamic" if extra_partitions else "static"
     (out.write.mode(mode).option("partitionOverwriteMode", overwrite)
