@@ -1,7 +1,7 @@
 """Stored rollups and their upkeep: refresh of a trailing window, backfill,
 late-row status and reads with a live tail.
 
-A rollup store is a folder of versions (``version=<n>`` partitions).  Each
+A rollup store is a folder of versions (``version=<n>`` folders).  Each
 refresh or backfill writes one complete new version: stored rows outside the
 recomputed buckets are carried over unchanged, recomputed buckets are
 replaced, and buckets that lost all their rows disappear.  Readers take the
@@ -24,6 +24,7 @@ from skywave.functions.clock import ceil_to, floor_to, hour_start, day_start, ts
 from skywave.operators.ranges import min_range_per_hour
 from skywave.operators.temperature import daily_stats, fahrenheit_readings
 from skywave.plans.storage import time_range
+from skywave.session import list_committed
 
 HOUR = dt.timedelta(hours=1)
 DAY = dt.timedelta(days=1)
@@ -60,24 +61,28 @@ def refresh_window(as_of, width: dt.timedelta, start_offset: dt.timedelta | None
     return start, end
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_committed(spark, path, "version="))
+
+
 def read_rollup(spark: SparkSession, path: str, rollup: Rollup) -> DataFrame:
-    """The newest committed version of a rollup store (empty when there is none)."""
-    cols = [f.name for f in rollup.schema.fields]
-    try:
-        versions = spark.read.schema(
-            schemas.StructType(rollup.schema.fields + [
-                schemas.StructField("version", schemas.LongType())])).parquet(path)
-    except Exception:  # no store yet
+    """The newest committed version of a rollup store (empty when there is none).
+
+    Versions are listed from the folder names, so only the newest is read no
+    matter how many refreshes came before it.
+    """
+    versions = _versions(spark, path)
+    if not versions:
         return spark.createDataFrame([], rollup.schema)
-    latest = versions.agg(F.max("version").alias("v"))
-    return versions.join(F.broadcast(latest), F.col("version") == F.col("v"), "left_semi").select(*cols)
+    return spark.read.schema(rollup.schema).parquet(f"{path}/version={versions[-1]}")
 
 
 def _write_version(df: DataFrame, path: str, rollup: Rollup) -> None:
-    version = time.time_ns()
+    """Write a complete new version; it becomes visible when Spark commits it."""
+    spark = df.sparkSession
+    version = max([time.time_ns()] + [v + 1 for v in _versions(spark, path)])
     cols = [f.name for f in rollup.schema.fields]
-    (df.select(*cols).withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version").parquet(path))
+    df.select(*cols).write.mode("errorifexists").parquet(f"{path}/version={version}")
 
 
 def _in_buckets(col, start, end):

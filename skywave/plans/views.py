@@ -18,7 +18,30 @@ def register_views(spark: SparkSession, closest: DataFrame, cities: DataFrame) -
 
 
 def register_functions(spark: SparkSession) -> None:
-    """SQL functions: ``str_day_dow(text)`` gives 0..6 for Sun..Sat, else -1."""
+    """SQL functions for SQL users.
+
+    * ``str_day_dow(text)``: 0..6 for Sun..Sat (case-sensitive), else -1.
+    * ``ins_sat_metric(sat, name, value)``, ``ins_dx_metric(city, name, value)`` and
+      ``ins_sat_pass_prediction(sat, day, rise_time, rise_az, set_time, set_az,
+      up_duration)``: table functions returning the row as it is stored, each
+      field trimmed of spaces.  They write nothing; use them in
+      ``INSERT INTO ... SELECT * FROM ins_...(...)`` or over a table with LATERAL.
+    """
     cases = " ".join(f"WHEN '{d}' THEN {i}" for i, d in enumerate(WEEKDAYS))
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION str_day_dow(d STRING) RETURNS INT "
               f"RETURN CASE d {cases} ELSE -1 END")
+    for fname, cols in ROW_FUNCTIONS.items():
+        args = ", ".join(f"a_{c} STRING" for c in cols)
+        outs = ", ".join(f"{c} STRING" for c in cols)
+        body = ", ".join(f"trim(a_{c}) AS {c}" for c in cols)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {fname}({args}) RETURNS TABLE ({outs}) "
+                  f"RETURN SELECT {body}")
+
+
+# Insert-style table functions and the text fields they return.
+ROW_FUNCTIONS = {
+    "ins_sat_metric": ["m_sat_name", "m_name", "m_value"],
+    "ins_dx_metric": ["d_city", "d_name", "d_value"],
+    "ins_sat_pass_prediction": ["p_sat_name", "p_day", "p_rise_time", "p_rise_az", "p_set_time",
+                                "p_set_az", "p_up_duration"],
+}

@@ -69,3 +69,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(p, True)
+
+
+def list_committed(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``path`` starting with ``prefix`` whose Spark write
+    committed (they hold a ``_SUCCESS`` marker).  Empty when ``path`` is absent."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(name)
+    return names
