@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from skywave import schemas
 from skywave.functions.clock import minute_12h_text
-from skywave.operators import cities, ingest, passes, quality, ranges, targets, temperature
+from skywave.operators import (cities, ingest, passes, quality, ranges, spots, targets,
+                               temperature)
 from skywave.operators.ordering import shuffle_rows as _shuffle, sort_by_random_key as _random_key
 from skywave.plans import ingest as batch_ingest
 from skywave.plans import rollups, storage, views
@@ -355,6 +356,14 @@ def approx_distinct_spotters_per_hour(spark, folder):
     return quality.approx_distinct_spotters_per_hour(_t(spark, folder, "livespots"))
 
 
+def spot_band_activity_per_hour(spark, folder):
+    return spots.spot_band_activity_per_hour(_t(spark, folder, "livespots"))
+
+
+def ontheair_activations_per_day(spark, folder):
+    return spots.ontheair_activations_per_day(_t(spark, folder, "ontheair"))
+
+
 # --- storage --------------------------------------------------------------------
 
 def time_partitioned_write(spark, folder, path=None):

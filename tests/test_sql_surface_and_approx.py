@@ -60,3 +60,18 @@ def test_approx_median_rank_error(spark):
         hi = sum(1 for x in r.vs if x <= v)
         middle = (len(r.vs) - 1) / 2
         assert lo - 0.01 * len(r.vs) - 1 <= middle <= hi + 0.01 * len(r.vs)
+
+
+def test_band_names_follow_the_band_edges(spark):
+    from skywave.operators.spots import band_of
+    df = spark.createDataFrame([(14074000,), (1800000,), (10368000000,), (1000,), (None,)], "hz long")
+    got = [r.b for r in df.select(band_of(F.col("hz")).alias("b")).collect()]
+    assert got == ["20m", "160m", "3cm", "other", None]
+
+
+def test_spot_band_activity_counts(spark):
+    folder = data_dir("sf0.01")
+    got = jobs.spot_band_activity_per_hour(spark, folder)
+    total = got.agg(F.sum("spots")).first()[0]
+    assert total == pd.read_parquet(f"{folder}/livespots.parquet").shape[0]
+    assert got.where("transmitters < 1 OR receivers < 0").count() == 0
