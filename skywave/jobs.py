@@ -3,7 +3,7 @@
 
 Jobs that store data (tables, rollups, stream progress) work in a fresh
 folder under the session's ``spark.checkpoint.dir``, the cluster-shared
-folder.  Where a job needs a reference time and none is given, it uses the
+folder.  Where a job needs an as-of time and none is given, it uses the
 newest stored ``at_time`` of its input as "now".
 """
 
@@ -27,7 +27,7 @@ from skywave.sources.tables import read_table
 from skywave.streaming import ingest as stream_ingest
 from skywave.streaming import rollups as stream_rollups
 
-DEFAULT_SEED = "hamclock"
+DEFAULT_SEED = "skywave"
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _work(spark: SparkSession, label: str) -> str:
 
 
 def data_now(df: DataFrame) -> dt.datetime:
-    """The newest ``at_time`` of a table: the default reference time of a job."""
+    """The newest ``at_time`` of a table: the default as-of time of a job."""
     value = df.agg(F.max("at_time")).first()[0]
     return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
 
