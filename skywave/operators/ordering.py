@@ -6,7 +6,9 @@ day for time-ordered reports, an md5 prefix for shuffles).  Rows are counted
 per bucket; the counts (one row per bucket, a bounded table) become running
 offsets; each row's position is its bucket's offset plus its ``row_number``
 inside the bucket.  Every step is deterministic, so re-running a lost task
-gives the same numbers, and no step gathers all rows into one task.
+gives the same numbers, and no step gathers all rows into one task.  The
+input is checkpointed once (to ``spark.checkpoint.dir``) because both the
+counting and the numbering read it.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skywave.session import shared_dir
+
 
 def number_rows(df: DataFrame, order: list[Column], bucket: Column, bucket_desc: bool = False,
                 position: str = "position", start: int = 0) -> DataFrame:
@@ -21,7 +25,10 @@ def number_rows(df: DataFrame, order: list[Column], bucket: Column, bucket_desc:
 
     ``bucket`` must be monotone in ``order`` (descending if ``bucket_desc``).
     """
-    keyed = df.withColumn("_bucket", bucket)
+    # Both branches below read the input: checkpoint it once to the shared folder
+    # so an expensive upstream (a scan and aggregate) is not computed twice.
+    shared_dir(df.sparkSession)
+    keyed = df.withColumn("_bucket", bucket).checkpoint(eager=True)
     border = F.col("_bucket").desc() if bucket_desc else F.col("_bucket").asc()
     offsets = (keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
                .select("_bucket", F.coalesce(
