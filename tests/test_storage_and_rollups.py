@@ -108,3 +108,31 @@ def test_backfill_equals_batch_rollup(spark, workdir):
     as_of = dt.datetime(2030, 1, 1, tzinfo=UTC)
     got = Counter(tuple(r) for r in rollups.backfill(spark, metrics, workdir, rollups.MIN_RANGE, as_of).collect())
     assert got == Counter(tuple(r) for r in min_range_per_hour(metrics).collect())
+
+
+def test_late_rows_are_due_expired_or_pending(spark):
+    def metric(t):
+        return ("a", "b", t, 0, "S", "Range", "100 km")
+    times = [dt.datetime(2024, 1, 15, 12, tzinfo=UTC), dt.datetime(2024, 1, 13, 10, 45, tzinfo=UTC),
+             dt.datetime(2024, 1, 19, 10, 15, tzinfo=UTC)]
+    metrics = spark.createDataFrame([metric(t) for t in times], schemas.SATELLITE_METRICS)
+    dx = spark.createDataFrame([("a", "b", t, 0, "C", "DX_WxTemp", "70 F") for t in times],
+                               schemas.DX_METRICS)
+    as_of = dt.datetime(2024, 1, 20, 10, 30, tzinfo=UTC)
+    got = {(r.rollup, r.bucket_start.day, r.bucket_start.hour): r.status
+           for r in rollups.late_row_status(metrics, dx, as_of).collect()}
+    assert got[("hourly", 15, 12)] == "due" and got[("daily", 15, 0)] == "due"
+    assert got[("hourly", 13, 10)] == "expired" and got[("daily", 13, 0)] == "expired"
+    assert got[("hourly", 19, 10)] == "pending" and got[("daily", 19, 0)] == "pending"
+
+
+def test_tail_adds_buckets_after_the_stored_edge(spark, workdir):
+    metrics = read_table(spark, data_dir("sf0.001"), "satellite_metrics")
+    as_of = dt.datetime(2024, 6, 1, tzinfo=UTC)
+    rollups.backfill(spark, metrics, workdir, rollups.MIN_RANGE, as_of)
+    stored = rollups.read_with_tail(spark, metrics, workdir, as_of, include_tail=False)
+    full = rollups.read_with_tail(spark, metrics, workdir, as_of, include_tail=True)
+    edge = dt.datetime(2024, 5, 31)
+    assert stored.where(F.col("time_bucket_1h") >= edge).count() == 0
+    assert Counter(tuple(r) for r in full.collect()) == \
+        Counter(tuple(r) for r in min_range_per_hour(metrics).collect())

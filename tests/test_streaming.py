@@ -64,3 +64,19 @@ def test_capture_stream_counts_each_capture_once(spark, workdir):
     stored = batch.read_ingested(spark, f"{workdir}/t", "satellite_metrics").count()
     assert stored == sum(r.metric_rows for r in report.collect())
     shutil.rmtree(src)  # the staged copies are this test's own files
+
+
+def test_capture_stream_picks_up_new_files_after_restart(spark, workdir):
+    import pyarrow.parquet as pq
+    os.makedirs(f"{workdir}/in", exist_ok=True)
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "captures.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{workdir}/in/000-captures.parquet")
+    stream_ingest.run_capture_stream(spark, f"{workdir}/in", f"{workdir}/t", f"{workdir}/c").awaitTermination()
+    first = stream_ingest.stream_report(spark, f"{workdir}/t").count()
+    pq.write_table(table.slice(half), f"{workdir}/in/001-captures.parquet")
+    stream_ingest.run_capture_stream(spark, f"{workdir}/in", f"{workdir}/t", f"{workdir}/c").awaitTermination()
+    report = stream_ingest.stream_report(spark, f"{workdir}/t")
+    assert first == half and report.count() == table.num_rows
+    assert report.select("capture_id").distinct().count() == table.num_rows
+    shutil.rmtree(f"{workdir}/in")  # the staged copies are this test's own files
