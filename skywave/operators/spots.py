@@ -33,7 +33,8 @@ def band_of(hz: Column) -> Column:
     return F.when(hz.isNotNull(), expr)
 
 
-def spot_band_activity_per_hour(spots: DataFrame, rsd: float = 0.01) -> DataFrame:
+def spot_band_activity_per_hour(spots: DataFrame, rsd: float = 0.02,
+                                accuracy: int = 1000) -> DataFrame:
     """Spots per (UTC hour, band, mode): count, estimated distinct transmitters and
     receivers, and an approximate median SNR."""
     return (spots.groupBy(hour_start(F.col("at_time")).alias("time_bucket_1h"),
@@ -41,7 +42,7 @@ def spot_band_activity_per_hour(spots: DataFrame, rsd: float = 0.01) -> DataFram
             .agg(F.count(F.lit(1)).alias("spots"),
                  F.approx_count_distinct("txcall", rsd).alias("transmitters"),
                  F.approx_count_distinct("rxcall", rsd).alias("receivers"),
-                 F.percentile_approx("snr", 0.5, 10000).alias("median_snr")))
+                 F.percentile_approx("snr", 0.5, accuracy).alias("median_snr")))
 
 
 def ontheair_activations_per_day(onair: DataFrame) -> DataFrame:
