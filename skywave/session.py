@@ -86,3 +86,14 @@ def list_committed(spark: SparkSession, path: str, prefix: str) -> list[str]:
                 fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             names.append(name)
     return names
+
+
+def list_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``path`` starting with ``prefix`` (none if absent)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(root)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]

@@ -25,6 +25,7 @@ from skywave.functions.clock import at_date
 from skywave.operators.ranges import closest_from_rollup, valid_ranges
 from skywave.operators.temperature import daily_stats, fahrenheit_readings
 from skywave.plans.storage import read_series, write_time_series
+from skywave.session import list_committed, list_subfolders
 
 DEFAULT_LATENESS = "7 days"
 
@@ -55,16 +56,67 @@ def _write_changes(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_subfolders(spark, path, "batch_id="))
+
+
+def _folded_upto(spark: SparkSession, path: str) -> int | None:
+    done = sorted(int(n.split("=", 1)[1]) for n in list_committed(spark, f"{path}/_folded", "upto="))
+    return done[-1] if done else None
+
+
+def _collapse(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
 def read_changes(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Collapse a change log to the newest row per key."""
+    """Collapse a change log to the newest row per key.
+
+    Reads the newest folded snapshot (if any) and only the batches after it.
+    """
     full = StructType(schema.fields + [StructField("batch_id", LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception:  # nothing written yet
+    values = [f.name for f in schema.fields if f.name not in keys]
+    ids = _batch_ids(spark, path)
+    upto = _folded_upto(spark, path)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{path}/_folded/upto={upto}")
+                     .withColumn("batch_id", F.lit(upto).cast("long")))
+    later = [i for i in ids if upto is None or i > upto]
+    if later:
+        parts.append(spark.read.schema(full).parquet(path)
+                     .where(F.col("batch_id") > F.lit(-1 if upto is None else upto)))
+    if not parts:
         return spark.createDataFrame([], schema)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _collapse(log, keys, values)
+
+
+def fold_changes(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> int | None:
+    """Write the collapsed log up to the newest batch as a snapshot ``_folded/upto=<id>``.
+
+    Later reads start from it, so their cost no longer grows with the number of
+    micro-batches.  Nothing is deleted; old batch folders stay until an
+    operator removes them.  Returns the batch id folded up to.
+    """
+    ids = _batch_ids(spark, path)
+    if not ids or ids[-1] == _folded_upto(spark, path):
+        return _folded_upto(spark, path)
+    upto = ids[-1]
+    # Only batches up to ``upto`` may enter the snapshot.
+    full = StructType(schema.fields + [StructField("batch_id", LongType())])
+    prev = _folded_upto(spark, path)
+    parts = []
+    if prev is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{path}/_folded/upto={prev}")
+                     .withColumn("batch_id", F.lit(prev).cast("long")))
+    parts.append(spark.read.schema(full).parquet(path).where(
+        (F.col("batch_id") > F.lit(-1 if prev is None else prev)) & (F.col("batch_id") <= upto)))
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [f.name for f in schema.fields if f.name not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    _collapse(log, keys, values).write.mode("errorifexists").parquet(f"{path}/_folded/upto={upto}")
+    return upto
 
 
 def min_range_stream(metrics_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -87,6 +139,15 @@ def run_min_range_stream(spark: SparkSession, source: str, rollup_path: str, che
     return writer.start()
 
 
+def fold_min_range_rollup(spark: SparkSession, rollup_path: str) -> int | None:
+    return fold_changes(spark, rollup_path, schemas.MIN_RANGE_ROLLUP, ["time_bucket_1h", "sat_name"])
+
+
+def fold_daily_temperature_rollup(spark: SparkSession, rollup_path: str) -> int | None:
+    return fold_changes(spark, rollup_path, schemas.DAILY_TEMPERATURE_ROLLUP,
+                        ["time_bucket_1d", "d_city"])
+
+
 def read_min_range_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
     return read_changes(spark, rollup_path, schemas.MIN_RANGE_ROLLUP, ["time_bucket_1h", "sat_name"])
 

@@ -80,3 +80,20 @@ def test_capture_stream_picks_up_new_files_after_restart(spark, workdir):
     assert first == half and report.count() == table.num_rows
     assert report.select("capture_id").distinct().count() == table.num_rows
     shutil.rmtree(f"{workdir}/in")  # the staged copies are this test's own files
+
+
+def test_folding_the_change_log_keeps_the_result(spark, workdir):
+    src = _stage(workdir, "satellite_metrics", 4)
+    run = lambda: stream_rollups.run_min_range_stream(
+        spark, src, f"{workdir}/r", f"{workdir}/c", lateness="3650 days").awaitTermination()
+    os.rename(f"{src}/003-satellite_metrics.parquet", f"{workdir}/late.parquet")
+    run()
+    before = Counter(tuple(r) for r in stream_rollups.read_min_range_rollup(spark, f"{workdir}/r").collect())
+    assert stream_rollups.fold_min_range_rollup(spark, f"{workdir}/r") is not None
+    folded = Counter(tuple(r) for r in stream_rollups.read_min_range_rollup(spark, f"{workdir}/r").collect())
+    assert folded == before
+    os.rename(f"{workdir}/late.parquet", f"{src}/003-satellite_metrics.parquet")
+    run()
+    got = Counter(tuple(r) for r in stream_rollups.read_min_range_rollup(spark, f"{workdir}/r").collect())
+    metrics = read_table(spark, data_dir("sf0.001"), "satellite_metrics")
+    assert got == Counter(tuple(r) for r in min_range_per_hour(metrics).collect())
