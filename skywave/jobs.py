@@ -360,6 +360,10 @@ def spot_band_activity_per_hour(spark, folder):
     return spots.spot_band_activity_per_hour(_t(spark, folder, "livespots"))
 
 
+def spot_path_distance(spark, folder):
+    return spots.spot_path_distance(_t(spark, folder, "livespots"))
+
+
 def ontheair_activations_per_day(spark, folder):
     return spots.ontheair_activations_per_day(_t(spark, folder, "ontheair"))
 

@@ -53,3 +53,49 @@ def ontheair_activations_per_day(onair: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.countDistinct("call").alias("calls"),
                  F.countDistinct(band).alias("bands")))
+
+
+EARTH_RADIUS_KM = 6371.0088  # mean Earth radius
+
+
+def locator_center(grid: Column) -> tuple[Column, Column]:
+    """(lat, lon) in degrees of the centre of a 4-character Maidenhead square.
+
+    Field letters A..R step 20 degrees of longitude and 10 of latitude; square
+    digits step 2 and 1.  Anything that is not a valid locator gives NULL.
+    """
+    g = F.upper(grid)
+    ok = g.rlike(r"^[A-R]{2}[0-9]{2}\z")
+    lon = ((F.ascii(F.substring(g, 1, 1)) - 65) * 20 - 180
+           + F.substring(g, 3, 1).cast("int") * 2 + 1)
+    lat = ((F.ascii(F.substring(g, 2, 1)) - 65) * 10 - 90
+           + F.substring(g, 4, 1).cast("int") + 0.5)
+    return F.when(ok, lat.cast("double")), F.when(ok, lon.cast("double"))
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Haversine distance in km between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
+    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    root = F.sqrt(h)
+    # Clamp rounding just above 1; unlike least(), a NULL input stays NULL.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))
+
+
+def spot_path_distance(spots: DataFrame) -> DataFrame:
+    """Per (UTC hour, band): spots with both locators, the longest transmitter to
+    receiver path between square centres, and the spot that made it."""
+    tlat, tlon = locator_center(F.col("txgrid"))
+    rlat, rlon = locator_center(F.col("rxgrid"))
+    paths = (spots.select(hour_start(F.col("at_time")).alias("time_bucket_1h"),
+                          band_of(F.col("hz")).alias("band"), "txcall", "rxcall", "seq",
+                          great_circle_km(tlat, tlon, rlat, rlon).alias("km"))
+             .where(F.col("km").isNotNull()))
+    best = F.struct(F.col("km"), F.coalesce("txcall", F.lit("")).alias("tx"),
+                    F.coalesce("rxcall", F.lit("")).alias("rx"))
+    return (paths.groupBy("time_bucket_1h", "band")
+            .agg(F.count(F.lit(1)).alias("paths"), F.max(best).alias("_b"))
+            .select("time_bucket_1h", "band", "paths",
+                    F.round(F.col("_b.km"), 3).alias("longest_km"),
+                    F.col("_b.tx").alias("longest_txcall"), F.col("_b.rx").alias("longest_rxcall")))

@@ -75,3 +75,48 @@ def test_spot_band_activity_counts(spark):
     total = got.agg(F.sum("spots")).first()[0]
     assert total == pd.read_parquet(f"{folder}/livespots.parquet").shape[0]
     assert got.where("transmitters < 1 OR receivers < 0").count() == 0
+
+
+def test_spot_path_distance_matches_python(spark):
+    import math
+
+    from skywave.operators.spots import BANDS
+    folder = data_dir("sf0.01")
+    got = {(r.time_bucket_1h, r.band): r for r in jobs.spot_path_distance(spark, folder).collect()}
+
+    def centre(g):
+        if not isinstance(g, str) or len(g) != 4:
+            return None
+        g = g.upper()
+        if not ("A" <= g[0] <= "R" and "A" <= g[1] <= "R" and g[2:].isdigit()):
+            return None
+        return ((ord(g[1]) - 65) * 10 - 90 + int(g[3]) + 0.5,
+                (ord(g[0]) - 65) * 20 - 180 + int(g[2]) * 2 + 1)
+
+    def band(hz):
+        if hz is None or hz != hz:
+            return None
+        for name, lo, hi in BANDS:
+            if lo * 1000 <= hz <= hi * 1000:
+                return name
+        return "other"
+
+    def km(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        dp, dl = p2 - p1, math.radians(b[1] - a[1])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(h)))
+
+    spots = pd.read_parquet(f"{folder}/livespots.parquet")
+    best = {}
+    for t, tx, rx, tg, rg, hz in zip(spots["at_time"], spots.txcall, spots.rxcall, spots.txgrid,
+                                      spots.rxgrid, spots.hz):
+        a, b = centre(tg), centre(rg)
+        if a is None or b is None:
+            continue
+        key = (t.floor("h").tz_localize(None).to_pydatetime(), band(None if pd.isna(hz) else int(hz)))
+        n, d = best.get(key, (0, -1.0))
+        best[key] = (n + 1, max(d, km(a, b)))
+    assert set(got) == set(best)
+    for key, (n, d) in best.items():
+        assert got[key].paths == n and abs(got[key].longest_km - d) < 1e-3
