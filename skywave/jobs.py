@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skywave import schemas
 from skywave.functions.clock import minute_12h_text
 from skywave.operators import (cities, ingest, passes, quality, ranges, spots, targets,
-                               temperature)
+                               temperature, weather)
 from skywave.operators.ordering import shuffle_rows as _shuffle, sort_by_random_key as _random_key
 from skywave.plans import ingest as batch_ingest
 from skywave.plans import rollups, storage, views
@@ -110,6 +110,10 @@ def approx_median_temperature_per_city_day(spark, folder):
     return temperature.approx_median_temperature(_t(spark, folder, "dx_metrics"))
 
 
+def city_weather_daily(spark, folder):
+    return weather.city_weather_daily(_t(spark, folder, "dx_metrics"))
+
+
 def select_city_metric(spark, folder, key="DX_WxTemp", city=None, start=None, end=None):
     return quality.select_rows(_t(spark, folder, "dx_metrics"),
                                {"d_name": key, "d_city": city}, start, end)

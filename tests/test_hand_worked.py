@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from skywave import schemas
-from skywave.operators import passes, ranges, temperature
+from skywave.operators import passes, ranges, temperature, weather
 
 UTC = dt.timezone.utc
 
@@ -61,3 +61,27 @@ def test_pass_timeline_snapshot(spark):
     assert got == [(613, 3, 3), (1380, 6, 3), (5, 0, 6), (0, -1, 0), (0, -1, -1)]
     assert all(r.dow_at_time == 3 and r.dow_mod == 0 for r in out)
     assert len(out) == 6  # the 22:13 row shares the 12-hour minute
+
+
+def test_city_weather_day(spark):
+    readings = [(10, 0, "X", "DX_WxPressure", "1010.1 hPa"), (10, 5, "X", "DX_WxPressure", "1010.2 hPa"),
+                (10, 6, "X", "DX_WxPressure", "1010 hPa "), (10, 7, "X", "DX_WxPressure", "1.0.1 hPa"),
+                (10, 8, "X", "DX_WxPressure", "-3 hPa"), (10, 9, "X", "DX_WxHumidity", "65"),
+                (10, 9, "X", "DX_WxHumidity", "65"), (10, 10, "X", "DX_WxHumidity", "101"),
+                (10, 11, "X", "DX_WxHumidity", "50%"), (10, 12, "X", "DX_WxHumidity", None),
+                (10, 13, "Y", "DX_WxWindSpd", "2.3 m/s"), (10, 14, "Y", "DX_WxWindSpd", "2.3 km/h"),
+                (10, 15, "Y", "DX_WxTemp", "50 F"), (11, 0, "X", "DX_WxWindSpd", "0.005 m/s"),
+                (10, 16, "Z", "DX_WxWindSpd", "n/a m/s")]
+    rows = [("a", "b", dt.datetime(2024, 1, d, h, tzinfo=UTC), i, city, key, v)
+            for i, (d, h, city, key, v) in enumerate(readings)]
+    df = spark.createDataFrame(rows, schemas.DX_METRICS)
+    got = {(r.time_bucket_1d.day, r.d_city): r for r in weather.city_weather_daily(df).collect()}
+    assert sorted(got) == [(10, "X"), (10, "Y"), (11, "X")]
+    x = got[(10, "X")]
+    assert (x.pressure_hpa_n, float(x.pressure_hpa_low), float(x.pressure_hpa_high)) == (2, 1010.1, 1010.2)
+    assert float(x.pressure_hpa_mean) == 1010.15
+    assert (x.humidity_pct_n, float(x.humidity_pct_mean)) == (2, 65.0)
+    assert (x.wind_mps_n, x.wind_mps_low, x.wind_mps_mean) == (0, None, None)
+    y = got[(10, "Y")]
+    assert (y.wind_mps_n, float(y.wind_mps_mean), y.pressure_hpa_n) == (1, 2.3, 0)
+    assert float(got[(11, "X")].wind_mps_mean) == 0.01
