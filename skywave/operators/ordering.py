@@ -1,14 +1,18 @@
 """Global ordering, numbering and seeded shuffles without a single-partition window.
 
-``number_rows`` numbers rows in a total order in two distributed steps.  The
+``number_rows`` numbers rows in a total order in distributed steps.  The
 caller supplies a coarse ``bucket`` whose order agrees with the full order (a
-day for time-ordered reports, an md5 prefix for shuffles).  Rows are counted
-per bucket; the counts (one row per bucket, a bounded table) become running
-offsets; each row's position is its bucket's offset plus its ``row_number``
-inside the bucket.  Every step is deterministic, so re-running a lost task
-gives the same numbers, and no step gathers all rows into one task.  The
-input is checkpointed once (to ``spark.checkpoint.dir``) because both the
-counting and the numbering read it.
+day for time-ordered reports, an md5 prefix for shuffles).  Identical rows
+are first counted by a map-side combined aggregation, so a row repeated a
+third of the input never travels as raw rows or lands in one window task.
+The counts per bucket (one row per bucket, a bounded table) become running
+offsets; each distinct row's first position is its bucket's offset plus the
+copies ordered before it inside the bucket; each run of copies is then
+expanded back, long runs in chunks spread over tasks.  Every step is
+deterministic, so re-running a lost task gives the same numbers, and no step
+gathers all rows into one task.  The numbered distinct rows are checkpointed
+once (to ``spark.checkpoint.dir``) because the short-run and long-run
+expansions both read them.
 """
 
 from __future__ import annotations
@@ -19,27 +23,47 @@ from pyspark.sql import functions as F
 from skywave.session import shared_dir
 
 
+# Longest run of identical rows one task expands; longer runs are cut into chunks
+# of this many rows that are spread over tasks before expanding.
+CHUNK_ROWS = 1 << 20
+
+
 def number_rows(df: DataFrame, order: list[Column], bucket: Column, bucket_desc: bool = False,
-                position: str = "position", start: int = 0) -> DataFrame:
+                position: str = "position", start: int = 0,
+                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``position`` numbering rows in ``order`` from ``start``; ties in any order.
 
     ``bucket`` must be monotone in ``order`` (descending if ``bucket_desc``).
     """
-    # Both branches below read the input: checkpoint it once to the shared folder
-    # so an expensive upstream (a scan and aggregate) is not computed twice.
-    shared_dir(df.sparkSession)
-    keyed = df.withColumn("_bucket", bucket).checkpoint(eager=True)
+    cols = df.columns
+    spark = df.sparkSession
+    shared_dir(spark)
+    counted = (df.withColumn("_bucket", bucket).groupBy("_bucket", *cols)
+               .agg(F.count(F.lit(1)).alias("_n")))
     border = F.col("_bucket").desc() if bucket_desc else F.col("_bucket").asc()
-    offsets = (keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.unboundedPreceding, -1
+    offsets = (counted.groupBy("_bucket").agg(F.sum("_n").alias("_cnt"))
                .select("_bucket", F.coalesce(
-                   F.sum("_cnt").over(Window.orderBy(border)
-                                      .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.sum("_cnt").over(Window.orderBy(border).rowsBetween(*earlier)),
                    F.lit(0)).alias("_off")))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (keyed.withColumn("_local", local)
+    before = F.sum("_n").over(Window.partitionBy("_bucket").orderBy(*order).rowsBetween(*earlier))
+    runs = (counted.withColumn("_before", F.coalesce(before, F.lit(0)))
             .join(F.broadcast(offsets), "_bucket")
-            .withColumn(position, (F.col("_off") + F.col("_local") - 1 + start).cast("long"))
-            .drop("_bucket", "_off", "_local"))
+            .select(*cols, "_n", (F.col("_off") + F.col("_before") + start).alias("_first"))
+            .checkpoint(eager=True))
+    n, first = F.col("_n"), F.col("_first")
+    short = runs.where(n <= chunk_rows).withColumn(
+        "_i", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunk = F.col("_c") * chunk_rows
+    long_runs = (runs.where(n > chunk_rows)
+                 .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                        F.floor((n - 1) / chunk_rows))))
+                 .repartition(parts, "_first", "_c")
+                 .withColumn("_i", F.explode(F.sequence(chunk, F.least(n, chunk + chunk_rows) - 1)))
+                 .drop("_c"))
+    return (short.unionByName(long_runs)
+            .select(*cols, (first + F.col("_i")).cast("long").alias(position)))
 
 
 def seeded_key(seed: str, cols: list[str]) -> Column:

@@ -49,7 +49,10 @@ def test_shuffle_is_a_seeded_permutation(spark):
     b = ordering.shuffle_rows(union.repartition(7), "s1").collect()
     c = ordering.shuffle_rows(union, "s2").collect()
     assert sorted(r.position for r in a) == list(range(union.count()))
-    order = lambda rows: [tuple(r)[1:] for r in sorted(rows, key=lambda r: r.position)]
+
+    def order(rows):
+        return [tuple(r)[1:] for r in sorted(rows, key=lambda r: r.position)]
+
     assert order(a) == order(b)
     assert order(a) != order(c)
     assert Counter(order(a)) == Counter(tuple(r) for r in union.collect())
@@ -62,6 +65,20 @@ def test_number_rows_is_dense_and_ordered(spark):
     assert sorted((r.pos, r.k) for r in out) == [(i + 1, 4999 - i) for i in range(5000)]
 
 
+def test_number_rows_splits_long_runs_of_copies(spark):
+    # One row repeated 40 times (a hot run), a NULL key, and distinct rows around them.
+    rows = [(5, "hot")] * 40 + [(None, "null")] * 3 + [(k, f"r{k}") for k in range(10)]
+    df = spark.createDataFrame(rows, "k int, tag string")
+    out = ordering.number_rows(df, [F.col("k").asc_nulls_last(), F.col("tag")],
+                               bucket=F.coalesce(F.floor(F.col("k") / 4), F.lit(99)),
+                               position="pos", chunk_rows=3).collect()
+    assert sorted(r.pos for r in out) == list(range(len(rows)))
+    by_pos = [(r.k, r.tag) for r in sorted(out, key=lambda r: r.pos)]
+    assert Counter(by_pos) == Counter(rows)
+    expected = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert by_pos == expected
+
+
 def test_random_key_range(spark):
     union = cities.city_union(*_tables(spark, "sf0.001"))
     ords = [r.ord for r in ordering.sort_by_random_key(union, "x").collect()]

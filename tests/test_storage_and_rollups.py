@@ -96,7 +96,10 @@ def test_refresh_replaces_window_only_and_is_idempotent(spark, workdir):
     thinned = metrics.where(~((F.col("at_time") >= start) & (F.col("at_time") < end)))
     rollups.refresh(spark, thinned, workdir, rollups.MIN_RANGE, as_of)
     after = Counter(tuple(r) for r in rollups.read_rollup(spark, workdir, rollups.MIN_RANGE).collect())
-    in_window = lambda r: start.replace(tzinfo=None) <= r[0] < end.replace(tzinfo=None)
+
+    def in_window(r):
+        return start.replace(tzinfo=None) <= r[0] < end.replace(tzinfo=None)
+
     assert {r for r in before if not in_window(r)} == set(after)
     rollups.refresh(spark, thinned, workdir, rollups.MIN_RANGE, as_of)
     again = Counter(tuple(r) for r in rollups.read_rollup(spark, workdir, rollups.MIN_RANGE).collect())

@@ -84,8 +84,11 @@ def test_capture_stream_picks_up_new_files_after_restart(spark, workdir):
 
 def test_folding_the_change_log_keeps_the_result(spark, workdir):
     src = _stage(workdir, "satellite_metrics", 4)
-    run = lambda: stream_rollups.run_min_range_stream(
-        spark, src, f"{workdir}/r", f"{workdir}/c", lateness="3650 days").awaitTermination()
+
+    def run():
+        stream_rollups.run_min_range_stream(
+            spark, src, f"{workdir}/r", f"{workdir}/c", lateness="3650 days").awaitTermination()
+
     os.rename(f"{src}/003-satellite_metrics.parquet", f"{workdir}/late.parquet")
     run()
     before = Counter(tuple(r) for r in stream_rollups.read_min_range_rollup(spark, f"{workdir}/r").collect())
