@@ -51,19 +51,29 @@ def number_rows(df: DataFrame, order: list[Column], bucket: Column, bucket_desc:
             .join(F.broadcast(offsets), "_bucket")
             .select(*cols, "_n", (F.col("_off") + F.col("_before") + start).alias("_first"))
             .checkpoint(eager=True))
-    n, first = F.col("_n"), F.col("_first")
-    short = runs.where(n <= chunk_rows).withColumn(
-        "_i", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copies = expand_counts(runs, "_n", "_i", chunk_rows)
+    return copies.select(*cols, (F.col("_first") + F.col("_i")).cast("long").alias(position))
+
+
+def expand_counts(df: DataFrame, count: str, index: str,
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each row repeated ``count`` times, tagged ``index`` 0..count-1.
+
+    Runs up to ``chunk_rows`` expand where they are; longer runs are first cut
+    into chunks of ``chunk_rows`` that are hash-spread over tasks, so expanding
+    a run holding a large share of the rows is shared by many tasks.
+    """
+    n = F.col(count)
+    start = F.lit(0).cast("long")
+    short = df.where(n <= chunk_rows).withColumn(index, F.explode(F.sequence(start, n - 1)))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = F.col("_c") * chunk_rows
-    long_runs = (runs.where(n > chunk_rows)
-                 .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                        F.floor((n - 1) / chunk_rows))))
-                 .repartition(parts, "_first", "_c")
-                 .withColumn("_i", F.explode(F.sequence(chunk, F.least(n, chunk + chunk_rows) - 1)))
+    long_runs = (df.where(n > chunk_rows)
+                 .withColumn("_c", F.explode(F.sequence(start, F.floor((n - 1) / chunk_rows))))
+                 .repartition(parts, "_c", *df.columns)
+                 .withColumn(index, F.explode(F.sequence(chunk, F.least(n, chunk + chunk_rows) - 1)))
                  .drop("_c"))
-    return (short.unionByName(long_runs)
-            .select(*cols, (first + F.col("_i")).cast("long").alias(position)))
+    return short.unionByName(long_runs)
 
 
 def seeded_key(seed: str, cols: list[str]) -> Column:

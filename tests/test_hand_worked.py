@@ -63,6 +63,16 @@ def test_pass_timeline_snapshot(spark):
     assert len(out) == 6  # the 22:13 row shares the 12-hour minute
 
 
+def test_previous_weekday_with_copies(spark):
+    t = dt.datetime(2023, 2, 8, 10, 13, tzinfo=UTC)
+    line = ("a", "b", t, 1, "RS-30", "Fri", "1h", None, None, None, None)
+    rows = [("a", "b", t, 0, "RS-30", "Tue", "1h", None, None, None, None)] + [line] * 4
+    rows.append(("a", "b", t, 2, "RS-30", "Sun", "1h", None, None, None, None))
+    df = spark.createDataFrame(rows, schemas.SATELLITE_PASS_PREDICTIONS)
+    out = [(r.seq, r.dow_p_day, r.lag_dow_p_day) for r in passes.pass_timeline(df).collect()]
+    assert out == [(0, 2, 2), (1, 5, 2), (1, 5, 5), (1, 5, 5), (1, 5, 5), (2, 0, 5)]
+
+
 def test_city_weather_day(spark):
     readings = [(10, 0, "X", "DX_WxPressure", "1010.1 hPa"), (10, 5, "X", "DX_WxPressure", "1010.2 hPa"),
                 (10, 6, "X", "DX_WxPressure", "1010 hPa "), (10, 7, "X", "DX_WxPressure", "1.0.1 hPa"),
