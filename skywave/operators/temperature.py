@@ -58,16 +58,19 @@ def _slice_summaries(readings: DataFrame, slice_seconds: int) -> DataFrame:
     df = readings.withColumn("_t", t).withColumn(
         "_slice", F.call_function("div", F.col("_t"), F.lit(slice_seconds * 1_000_000)))
     keys = ["time_bucket_1d", "d_city", "_slice"]
+    # Identical readings are counted first (map-side combined): copies share one
+    # instant, so they add no area, and a run of them never fills one window.
+    df = df.groupBy(*keys, "_t", "seq", "v10").agg(F.count(F.lit(1)).alias("_c"))
     # v10 last in the order makes non-identical readings at the same (at_time, seq) deterministic.
     w = Window.partitionBy(*keys).orderBy("_t", "seq", "v10")
     prev_t, prev_v = F.lag("_t").over(w), F.lag("v10").over(w)
-    df = df.select(*keys, "_t", "v10",
+    df = df.select(*keys, "_t", "v10", "_c",
                    ((prev_v + F.col("v10")) * (F.col("_t") - prev_t)).alias("_area"),
                    prev_t.isNull().alias("_is_first"),
                    F.lead("_t").over(w).isNull().alias("_is_last"))
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("v10").alias("s"),
+        F.sum("_c").alias("n"),
+        F.sum(F.col("v10") * F.col("_c")).alias("s"),
         F.min("v10").alias("lo"),
         F.max("v10").alias("hi"),
         F.coalesce(F.sum("_area"), F.lit(0)).alias("area"),
