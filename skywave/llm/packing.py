@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from skywave.llm.common import id_and_text, read_corpus, stage
-from skywave.llm.tokens import WordEncoder, tokenizer_path
+from skywave.llm.tokens import tokenizer_path, word_encoder
 
 CAPACITY = 2048
 
@@ -106,7 +106,7 @@ def plan(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int) -> DataFrame:
     """Pieces of each document with their ids, numbered within each task and length."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = WordEncoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = word_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         tail = np.array([end], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

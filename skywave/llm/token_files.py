@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from skywave.llm.common import id_and_text, read_corpus, stage
-from skywave.llm.tokens import WordEncoder, tokenizer_path
+from skywave.llm.tokens import tokenizer_path, word_encoder
 from skywave.session import fresh_subdir, shared_dir
 
 LENGTH = 2048
@@ -86,7 +86,7 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, end: int, length:
     """Write ``docs`` under ``folder``; return (part, file, n_tokens), one row for each
     file, in the order of ids."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder, writer = TaskContext.get().partitionId(), WordEncoder(tokenizer), None
+        part, encoder, writer = TaskContext.get().partitionId(), word_encoder(tokenizer), None
         store, root = fs.FileSystem.from_uri(folder)
         name, draft = f"part-{part:06d}.arrow", f"{root}/_{uuid.uuid4().hex}"
         tail = np.array([end], encoder.dtype).tobytes()

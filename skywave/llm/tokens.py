@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
-#: White space runs that a cut before a single blank would split, the marker below, and
-#: control characters that only some libraries take for white space.
-UNSAFE = re.compile(r" (?=\s|$)|[\x00\x1c-\x1f]")
+#: White space runs that cuts before blanks and line ends would split differently, the
+#: marker used to cut, and control characters that only some libraries take for white space.
+UNSAFE = re.compile(r"\s\s(?:\s|\Z)|[\x00\x1c-\x1f]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -18,21 +19,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def cut(text: str) -> list[str]:
+    """The text in pieces that each start at a blank or line end."""
+    return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
+
+
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file whose words never reach over a blank
-    into the one before, as those of byte-pair encoders do.
+    """Encodes texts with a ``tokenizers`` file of a byte-pair encoder, whose tokens never
+    reach from a word over white space into the next.
 
-    A text is then the sequence of its blank-led pieces, and natural text repeats most of
-    them.  Each piece is encoded once and remembered, up to ``remembered`` pieces.  Texts
+    A text is then the sequence of its pieces, each led by a blank or line end, and natural
+    text repeats most of them.  Each piece is encoded once and remembered, up to ``remembered`` pieces.  Texts
     where a cut isn't safe are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def packed(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -43,10 +50,18 @@ class WordEncoder:
         for at in range(0, len(texts), group):
             part = [text or "" for text in texts[at:at + group]]
             whole = [bool(UNSAFE.search(text)) for text in part]
-            pieces = [[] if w else text.replace(" ", "\x00 ").split("\x00") for text, w in zip(part, whole)]
+            pieces = [[] if w else cut(text) for text, w in zip(part, whole)]
             if len(self.known) > self.remembered:
-                self.known = {}
-            new = [p for p in set().union(*pieces) if p not in self.known]
+                self.known, self.older = {}, self.known
+            unseen = set().union(*pieces).difference(self.known)
+            self.known.update((p, self.older[p]) for p in unseen if p in self.older)
+            new = [p for p in unseen if p not in self.older]
             self.known.update(zip(new, self.packed(new)))
             for text, own, w in zip(part, pieces, whole):
                 yield self.packed([text])[0] if w else b"".join(map(self.known.__getitem__, own))
+
+
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept between the tasks of a Python worker."""
+    return WordEncoder(path)
