@@ -38,6 +38,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remembered = remembered
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.mark_id = min(added, default=None)
+        self.mark = added[self.mark_id].content if added else "\x00"
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -45,18 +48,27 @@ class WordEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
-    def encode(self, texts: list[str | None], group: int = 64) -> Iterator[bytes]:
+    def packed_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of many short pieces from one call, told apart by a special token."""
+        if self.mark_id is None or not pieces:
+            return self.packed(pieces)
+        joined = self.packed([self.mark.join(pieces)])[0]
+        size = self.dtype.itemsize
+        marks = (np.flatnonzero(np.frombuffer(joined, self.dtype) == self.mark_id) * size).tolist()
+        return [joined[a:b] for a, b in zip([0, *(m + size for m in marks)], [*marks, len(joined)])]
+
+    def encode(self, texts: list[str | None], group: int = 256) -> Iterator[bytes]:
         """Little-endian ids of each text, ``dtype`` wide; a null text counts as empty."""
         for at in range(0, len(texts), group):
             part = [text or "" for text in texts[at:at + group]]
-            whole = [bool(UNSAFE.search(text)) for text in part]
+            whole = [bool(UNSAFE.search(text)) or self.mark in text for text in part]
             pieces = [[] if w else cut(text) for text, w in zip(part, whole)]
             if len(self.known) > self.remembered:
                 self.known, self.older = {}, self.known
             unseen = set().union(*pieces).difference(self.known)
             self.known.update((p, self.older[p]) for p in unseen if p in self.older)
             new = [p for p in unseen if p not in self.older]
-            self.known.update(zip(new, self.packed(new)))
+            self.known.update(zip(new, self.packed_pieces(new)))
             for text, own, w in zip(part, pieces, whole):
                 yield self.packed([text])[0] if w else b"".join(map(self.known.__getitem__, own))
 
