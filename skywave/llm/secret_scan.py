@@ -21,8 +21,8 @@ from skywave.llm.common import id_and_text, read_corpus, stage
 #: kind, pattern (its value in group 1), least length of the value.
 BASE = (
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
-    ("access", r"(AKIA[A-Z0-9]+)", 20),
-    ("hex", r"([0-9a-f]+)", 24),
+    ("access", r"(AKIA[A-Z0-9]{16,})", 20),
+    ("hex", r"([0-9a-f]{24,})", 24),
 )
 RANDOM = "random"
 TOKEN = r"([A-Za-z0-9+/_=-]{20,})"
@@ -50,8 +50,7 @@ def pattern_spans(text: Column, kind: str, place: int, pattern: str, least: int)
         return F.struct(end.alias("at"), F.when(F.char_length(m["value"]) >= least, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    possible = pattern.removesuffix("+)") + f"{{{least},}})" if pattern.endswith("+)") else pattern
-    return F.when(text.rlike(possible), F.aggregate(found, none, step, lambda done: done["spans"])).otherwise(none["spans"])
+    return F.when(text.rlike(pattern), F.aggregate(found, none, step, lambda done: done["spans"])).otherwise(none["spans"])
 
 
 def base_and_tokens(docs: DataFrame) -> DataFrame:
