@@ -10,6 +10,7 @@ newest stored ``at_time`` of its input as "now".
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from skywave.operators.ordering import shuffle_rows as _shuffle, sort_by_random_
 from skywave.plans import ingest as batch_ingest
 from skywave.plans import rollups, storage, views
 from skywave.session import fresh_subdir, shared_dir, use_utc
-from skywave.sources.captures import scan_capture_lines as _scan_lines, spread_captures
+from skywave.sources.captures import scan_capture_lines as _scan_lines
 from skywave.sources.tables import read_table
 from skywave.streaming import ingest as stream_ingest
 from skywave.streaming import rollups as stream_rollups
@@ -40,9 +41,10 @@ def _work(spark: SparkSession, label: str) -> str:
 
 
 def data_now(df: DataFrame) -> dt.datetime:
-    """The newest ``at_time`` of a table: the default as-of time of a job."""
-    value = df.agg(F.max("at_time")).first()[0]
-    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
+    """The newest ``at_time`` of a table, the default as-of time of a job; the epoch for
+    an empty table.  Read as a number, so the driver's time zone doesn't matter."""
+    micros = df.agg(F.unix_micros(F.max("at_time"))).first()[0] or 0
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 # --- satellites -----------------------------------------------------------------
@@ -251,7 +253,7 @@ def livespot_rejects(spark, folder):
 
 def _ingest_one(spark, folder, name, parse_fn, path=None):
     path = path or _work(spark, name)
-    rows = parse_fn(spread_captures(_t(spark, folder, "captures")))
+    rows = parse_fn(_t(spark, folder, "captures"))
     storage.write_time_series(rows, path)
     return storage.read_series(spark, path, name)
 
@@ -279,13 +281,10 @@ def ingest_livespots(spark, folder, path=None):
 
 
 def capture_batch_ingest(spark, folder, root=None):
-    """Ingest all captures, then run again to show that nothing is stored twice."""
+    """Ingest every capture that ``root`` doesn't hold yet; report all it holds."""
     root = root or _work(spark, "ingest")
     caps = _t(spark, folder, "captures")
     batch_ingest.capture_batch_ingest(spark, caps, root)
-    again = batch_ingest.capture_batch_ingest(spark, caps, root)
-    if again.limit(1).count():
-        raise RuntimeError("a second run ingested captures again")
     return batch_ingest.read_ledger(spark, root).select(*batch_ingest.REPORT.names)
 
 
@@ -293,7 +292,7 @@ def capture_stream_ingest(spark, folder, root=None):
     """Captures as a stream; run twice on one checkpoint (a restart) and report."""
     root = root or _work(spark, "stream-ingest")
     for _ in range(2):
-        q = stream_ingest.run_capture_stream(spark, folder,
+        q = stream_ingest.run_capture_stream(spark, stream_rollups.stream_path(folder, "captures"),
                                              f"{root}/tables", f"{root}/checkpoint")
         q.awaitTermination()
     return stream_ingest.stream_report(spark, f"{root}/tables")
@@ -396,7 +395,7 @@ def compact_segments(spark, folder, path=None):
     work = _work(spark, "compact")
     path = path or f"{work}/livespots"
     storage.write_time_series(_t(spark, folder, "livespots"), path)
-    return storage.compact_segments(spark, path, "livespots", work)
+    return storage.compact_segments(spark, path, "livespots")
 
 
 def compact_older_than(spark, folder, as_of=None, age=dt.timedelta(days=7)):
@@ -408,14 +407,15 @@ def compact_older_than(spark, folder, as_of=None, age=dt.timedelta(days=7)):
         storage.write_time_series(df, paths[name])
         now = data_now(df)
         newest = now if newest is None or now > newest else newest
-    return storage.compact_older_than(spark, paths, work, as_of or newest, age)
+    return storage.compact_older_than(spark, paths, as_of or newest, age)
 
 
-def reset_table(spark, folder, name="satellite_metrics"):
-    """Recreate a series as an empty catalog table (dropping the views over it)."""
-    location = _work(spark, f"reset-{name}")
-    return storage.reset_table(spark, f"skywave_{name}", schemas.with_at_date(schemas.TABLES[name]),
-                               location, dependents=[views.CLOSEST_VIEW])
+def reset_table(spark, folder, name="satellite_metrics", table=None):
+    """Store a series as a catalog table, then reset it: the table is empty again."""
+    table = table or f"skywave_{name}_{uuid.uuid4().hex[:8]}"
+    rows = _t(spark, folder, name)
+    rows.write.mode("append").saveAsTable(table)
+    return storage.reset_table(spark, table, rows.schema)
 
 
 def register_views(spark, folder):
@@ -428,20 +428,25 @@ def register_views(spark, folder):
 
 # --- rollups --------------------------------------------------------------------
 
-def refresh_min_range_rollup(spark, folder, as_of=None):
-    """Backfill at the oldest row, then refresh the trailing week at ``as_of``."""
+def refresh_min_range_rollup(spark, folder, as_of=None, path=None):
+    """Refresh the trailing week of the rollup stored at ``path`` (a new store is
+    filled first)."""
     metrics = _t(spark, folder, "satellite_metrics")
     as_of = as_of or data_now(metrics)
-    path = _work(spark, "min-range-rollup")
-    rollups.backfill(spark, metrics, path, rollups.MIN_RANGE, as_of)
+    if path is None:
+        path = _work(spark, "min-range-rollup")
+        rollups.backfill(spark, metrics, path, rollups.MIN_RANGE, as_of)
     return rollups.refresh(spark, metrics, path, rollups.MIN_RANGE, as_of)
 
 
-def refresh_daily_temperature_rollup(spark, folder, as_of=None, months=7):
+def refresh_daily_temperature_rollup(spark, folder, as_of=None, months=7, path=None):
+    """Refresh the trailing week of the rollup stored at ``path`` (a new store is
+    filled first)."""
     dx = _t(spark, folder, "dx_metrics")
     as_of = as_of or data_now(dx)
-    path = _work(spark, "daily-rollup")
-    rollups.backfill(spark, dx, path, rollups.DAILY_TEMPERATURE, as_of, months=months)
+    if path is None:
+        path = _work(spark, "daily-rollup")
+        rollups.backfill(spark, dx, path, rollups.DAILY_TEMPERATURE, as_of, months=months)
     return rollups.refresh(spark, dx, path, rollups.DAILY_TEMPERATURE, as_of, months=months)
 
 
@@ -467,7 +472,7 @@ def read_rollup_with_tail(spark, folder, as_of=None, include_tail=False):
     as_of = as_of or data_now(metrics)
     path = _work(spark, "min-range-rollup")
     rollups.backfill(spark, metrics, path, rollups.MIN_RANGE, as_of)
-    return rollups.read_with_tail(spark, metrics, path, as_of, include_tail)
+    return rollups.read_with_tail(spark, metrics, path, include_tail)
 
 
 # --- streaming ------------------------------------------------------------------
@@ -475,7 +480,7 @@ def read_rollup_with_tail(spark, folder, as_of=None, include_tail=False):
 def stream_min_range_per_hour(spark, folder, lateness=stream_rollups.DEFAULT_LATENESS):
     work = _work(spark, "stream-min-range")
     for _ in range(2):  # the second run is a restart from the saved progress
-        stream_rollups.run_min_range_stream(spark, folder,
+        stream_rollups.run_min_range_stream(spark, stream_rollups.stream_path(folder, "satellite_metrics"),
                                             f"{work}/rollup", f"{work}/checkpoint",
                                             lateness).awaitTermination()
     return stream_rollups.read_min_range_rollup(spark, f"{work}/rollup")
@@ -483,7 +488,7 @@ def stream_min_range_per_hour(spark, folder, lateness=stream_rollups.DEFAULT_LAT
 
 def stream_closest_satellite_per_hour(spark, folder, lateness=stream_rollups.DEFAULT_LATENESS):
     work = _work(spark, "stream-closest")
-    stream_rollups.run_min_range_stream(spark, folder,
+    stream_rollups.run_min_range_stream(spark, stream_rollups.stream_path(folder, "satellite_metrics"),
                                         f"{work}/rollup", f"{work}/checkpoint",
                                         lateness).awaitTermination()
     return stream_rollups.read_closest_from_stream(spark, f"{work}/rollup")
@@ -495,6 +500,6 @@ def stream_daily_city_temperature(spark, folder, as_of=None, months=7):
     work = _work(spark, "stream-daily")
     for _ in range(2):
         stream_rollups.run_daily_temperature_stream(
-            spark, folder, f"{work}/store", f"{work}/rollup",
+            spark, stream_rollups.stream_path(folder, "dx_metrics"), f"{work}/store", f"{work}/rollup",
             f"{work}/checkpoint", as_of, months).awaitTermination()
     return stream_rollups.read_daily_temperature_rollup(spark, f"{work}/rollup")

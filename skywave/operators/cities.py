@@ -66,13 +66,13 @@ def city_coordinates(world: DataFrame, na: DataFrame, seed: str | None = None) -
 
 
 def export_city_list(cities: DataFrame, path: str) -> None:
-    """Write (city, lat, lon) as UTF-8 tab-separated text, each file with a header line.
+    """Write (city, lat, lon) as one UTF-8 tab-separated file with a header line.
 
     Blanks inside and at the ends are kept, commas and parentheses are not
-    quoted (quoting is off), NULL is an empty field.  Files are written by the
-    partitions in parallel, each starting with the header.
+    quoted (quoting is off), NULL is an empty field.  The list holds known cities, so
+    one task writes it.
     """
-    (cities.select("city", "lat", "lon").write.mode("errorifexists")
+    (cities.select("city", "lat", "lon").coalesce(1).write.mode("errorifexists")
      .option("sep", "\t").option("header", True).option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quote", "").option("escapeQuotes", False)

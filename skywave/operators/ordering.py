@@ -8,11 +8,9 @@ third of the input never travels as raw rows or lands in one window task.
 The counts per bucket (one row per bucket, a bounded table) become running
 offsets; each distinct row's first position is its bucket's offset plus the
 copies ordered before it inside the bucket; each run of copies is then
-expanded back, long runs in chunks spread over tasks.  Every step is
-deterministic, so re-running a lost task gives the same numbers, and no step
-gathers all rows into one task.  The numbered distinct rows are checkpointed
-once (to ``spark.checkpoint.dir``) because the short-run and long-run
-expansions both read them.
+expanded back in chunks spread over tasks.  Every step is deterministic, so
+re-running a lost task gives the same numbers, and no step gathers all rows
+into one task.
 """
 
 from __future__ import annotations
@@ -20,11 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skywave.session import shared_dir
 
-
-# Longest run of identical rows one task expands; longer runs are cut into chunks
-# of this many rows that are spread over tasks before expanding.
+# Identical rows that one task expands at a time.
 CHUNK_ROWS = 1 << 20
 
 
@@ -36,8 +31,6 @@ def number_rows(df: DataFrame, order: list[Column], bucket: Column, bucket_desc:
     ``bucket`` must be monotone in ``order`` (descending if ``bucket_desc``).
     """
     cols = df.columns
-    spark = df.sparkSession
-    shared_dir(spark)
     counted = (df.withColumn("_bucket", bucket).groupBy("_bucket", *cols)
                .agg(F.count(F.lit(1)).alias("_n")))
     border = F.col("_bucket").desc() if bucket_desc else F.col("_bucket").asc()
@@ -48,9 +41,8 @@ def number_rows(df: DataFrame, order: list[Column], bucket: Column, bucket_desc:
                    F.lit(0)).alias("_off")))
     before = F.sum("_n").over(Window.partitionBy("_bucket").orderBy(*order).rowsBetween(*earlier))
     runs = (counted.withColumn("_before", F.coalesce(before, F.lit(0)))
-            .join(F.broadcast(offsets), "_bucket")
-            .select(*cols, "_n", (F.col("_off") + F.col("_before") + start).alias("_first"))
-            .checkpoint(eager=True))
+            .join(offsets, "_bucket")
+            .select(*cols, "_n", (F.col("_off") + F.col("_before") + start).alias("_first")))
     copies = expand_counts(runs, "_n", "_i", chunk_rows)
     return copies.select(*cols, (F.col("_first") + F.col("_i")).cast("long").alias(position))
 
@@ -59,21 +51,17 @@ def expand_counts(df: DataFrame, count: str, index: str,
                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each row repeated ``count`` times, tagged ``index`` 0..count-1.
 
-    Runs up to ``chunk_rows`` expand where they are; longer runs are first cut
-    into chunks of ``chunk_rows`` that are hash-spread over tasks, so expanding
-    a run holding a large share of the rows is shared by many tasks.
+    Every run is first cut into chunks of ``chunk_rows``, the chunks are spread over
+    tasks by row and chunk number, and each expands there, so a run that holds a large
+    share of the rows is shared by many tasks.
     """
-    n = F.col(count)
     start = F.lit(0).cast("long")
-    short = df.where(n <= chunk_rows).withColumn(index, F.explode(F.sequence(start, n - 1)))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk = F.col("_c") * chunk_rows
-    long_runs = (df.where(n > chunk_rows)
-                 .withColumn("_c", F.explode(F.sequence(start, F.floor((n - 1) / chunk_rows))))
-                 .repartition(parts, "_c", *df.columns)
-                 .withColumn(index, F.explode(F.sequence(chunk, F.least(n, chunk + chunk_rows) - 1)))
-                 .drop("_c"))
-    return short.unionByName(long_runs)
+    first = F.col("_c") * chunk_rows
+    return (df.withColumn("_c", F.explode(F.sequence(start, F.floor((F.col(count) - 1) / chunk_rows))))
+            .repartition(parts, "_c", *df.columns)
+            .withColumn(index, F.explode(F.sequence(first, F.least(F.col(count), first + chunk_rows) - 1)))
+            .drop("_c"))
 
 
 def seeded_key(seed: str, cols: list[str]) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from skywave.functions.clock import (clock_text_to_interval, minute_12h_text, weekday_number,
                                      weekday_of_time)
 from skywave.operators.ordering import expand_counts
-from skywave.session import shared_dir
 
 PASS_COLUMNS = ["client_addr", "server_addr", "at_time", "seq", "p_sat_name", "p_day",
                 "p_rise_time", "p_rise_az", "p_set_time", "p_set_az", "p_up_duration"]
@@ -59,10 +58,9 @@ def _with_previous_weekday(passes: DataFrame) -> DataFrame:
     # Rows tied on (at_time, seq) are ordered by their other fields, so the result
     # does not depend on the order in which a shuffle delivers them.
     w = Window.partitionBy("p_sat_name", "_snapshot").orderBy("at_time", "seq", *TIE_BREAK)
-    shared_dir(passes.sparkSession)
     distinct = (counted.withColumn("dow_p_day", dow).withColumn("_snapshot", snapshot)
                 .withColumn("_lag", F.coalesce(F.lag("dow_p_day").over(w), F.col("dow_p_day")))
-                .drop("_snapshot").checkpoint(eager=True))
+                .drop("_snapshot"))
     copies = expand_counts(distinct, "_n", "_copy")
     lag = F.when(F.col("_copy") == 0, F.col("_lag")).otherwise(F.col("dow_p_day"))
     return copies.withColumn("lag_dow_p_day", lag.cast("int")).drop("_lag", "_n")

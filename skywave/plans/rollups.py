@@ -1,14 +1,11 @@
 """Stored rollups and their upkeep: refresh of a trailing window, backfill,
 late-row status and reads with a live tail.
 
-A rollup store is a folder of versions (``version=<n>`` folders).  Each
-refresh or backfill writes one complete new version: stored rows outside the
-recomputed buckets are carried over unchanged, recomputed buckets are
-replaced, and buckets that lost all their rows disappear.  Readers take the
-newest version.  Rollups are small next to the raw series (one row per
-satellite-hour or city-day), so the carry-over is cheap, and a version only
-becomes visible once Spark commits it, so a failed refresh leaves the previous
-one in place.  Pruning old versions is left to the operator.
+A rollup store holds its buckets partitioned by bucket date.  A refresh writes only the
+dates of its window: recomputed buckets replace the stored ones, other buckets of the
+two edge dates are carried over, and buckets that lost all their rows disappear.
+Spark replaces the dates when all new files are complete.  A small log beside the buckets
+records up to where the store has been filled without a gap; live reads start there.
 """
 
 from __future__ import annotations
@@ -18,24 +15,27 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from skywave import schemas
-from skywave.functions.clock import ceil_to, floor_to, hour_start, day_start, ts_lit, utc
+from skywave.functions.clock import (at_date, ceil_to, day_start, floor_to, hour_start, months_before,
+                                     ts_lit, utc)
 from skywave.operators.ranges import min_range_per_hour
 from skywave.operators.temperature import daily_stats, fahrenheit_readings
 from skywave.plans.storage import time_range
-from skywave.session import list_committed
+from skywave.session import list_committed, list_subfolders
 
 HOUR = dt.timedelta(hours=1)
 DAY = dt.timedelta(days=1)
 
 
 class Rollup:
-    """How one rollup is computed: its bucket width, bucket column and builder."""
+    """How one rollup is computed: its bucket width, bucket column, builder and, where
+    it doesn't cover all history, the oldest time it looks back to."""
 
-    def __init__(self, name, width, bucket_col, schema, build):
-        self.name, self.width, self.bucket_col, self.schema, self.build = (
-            name, width, bucket_col, schema, build)
+    def __init__(self, name, width, bucket_col, schema, build, oldest=None):
+        self.name, self.width, self.bucket_col, self.schema, self.build, self.oldest = (
+            name, width, bucket_col, schema, build, oldest)
 
 
 def _build_min_range(raw: DataFrame, as_of) -> DataFrame:
@@ -46,10 +46,14 @@ def _build_daily(raw: DataFrame, as_of, months: int = 7) -> DataFrame:
     return daily_stats(fahrenheit_readings(raw, as_of, months))
 
 
+def _oldest_reading(as_of, months: int = 7) -> dt.datetime:
+    return months_before(as_of, months)
+
+
 MIN_RANGE = Rollup("satellite_min_range_per_hour", HOUR, "time_bucket_1h",
                    schemas.MIN_RANGE_ROLLUP, _build_min_range)
 DAILY_TEMPERATURE = Rollup("dx_metrics_city_avg_temp_f_per_day", DAY, "time_bucket_1d",
-                           schemas.DAILY_TEMPERATURE_ROLLUP, _build_daily)
+                           schemas.DAILY_TEMPERATURE_ROLLUP, _build_daily, _oldest_reading)
 
 
 def refresh_window(as_of, width: dt.timedelta, start_offset: dt.timedelta | None,
@@ -61,28 +65,25 @@ def refresh_window(as_of, width: dt.timedelta, start_offset: dt.timedelta | None
     return start, end
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in list_committed(spark, path, "version="))
+def _read_dates(spark: SparkSession, path: str, rollup: Rollup) -> DataFrame:
+    """Stored rows with ``bucket_date``, among them one empty row for each written date."""
+    schema = StructType(rollup.schema.fields + [StructField("bucket_date", DateType())])
+    if not list_subfolders(spark, f"{path}/buckets", "bucket_date="):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/buckets")
 
 
 def read_rollup(spark: SparkSession, path: str, rollup: Rollup) -> DataFrame:
-    """The newest committed version of a rollup store (empty when there is none).
+    """The stored buckets (none when there is no store yet)."""
+    return _read_dates(spark, path, rollup).where(F.col(rollup.bucket_col).isNotNull()).drop("bucket_date")
 
-    Versions are listed from the folder names, so only the newest is read no
-    matter how many refreshes came before it.
-    """
-    versions = _versions(spark, path)
-    if not versions:
-        return spark.createDataFrame([], rollup.schema)
-    return spark.read.schema(rollup.schema).parquet(f"{path}/version={versions[-1]}")
 
-
-def _write_version(df: DataFrame, path: str, rollup: Rollup) -> None:
-    """Write a complete new version; it becomes visible when Spark commits it."""
-    spark = df.sparkSession
-    version = max([time.time_ns()] + [v + 1 for v in _versions(spark, path)])
-    cols = [f.name for f in rollup.schema.fields]
-    df.select(*cols).write.mode("errorifexists").parquet(f"{path}/version={version}")
+def refreshed_to(spark: SparkSession, path: str) -> dt.datetime | None:
+    """The time up to which the store has been filled without a gap."""
+    if not list_committed(spark, f"{path}/refreshed", "run="):
+        return None
+    micros = spark.read.schema("edge long, run long").parquet(f"{path}/refreshed").agg(F.max("edge")).first()[0]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def _in_buckets(col, start, end):
@@ -102,20 +103,47 @@ def recompute(raw: DataFrame, rollup: Rollup, start, end, as_of, **params) -> Da
 def refresh(spark: SparkSession, raw: DataFrame, path: str, rollup: Rollup, as_of,
             start_offset: dt.timedelta | None = dt.timedelta(days=7),
             end_offset: dt.timedelta = DAY, **params) -> DataFrame:
-    """Recompute the window's buckets, keep every other stored bucket, and store
-    the result as a new version.  Returns the window's rows as stored."""
+    """Recompute the window's buckets and keep every other stored bucket.  Returns the
+    window's rows as stored."""
     start, end = refresh_window(as_of, rollup.width, start_offset, end_offset)
-    fresh = recompute(raw, rollup, start, end, as_of, **params)
-    stored = read_rollup(spark, path, rollup)
-    kept = stored.where(~_in_buckets(F.col(rollup.bucket_col), start, end))
-    _write_version(kept.unionByName(fresh), path, rollup)
-    return read_rollup(spark, path, rollup).where(_in_buckets(F.col(rollup.bucket_col), start, end))
+    return _store_window(spark, raw, path, rollup, start, end, as_of, **params)
 
 
 def backfill(spark: SparkSession, raw: DataFrame, path: str, rollup: Rollup, as_of,
              end_offset: dt.timedelta = DAY, **params) -> DataFrame:
-    """Fill every bucket before ``as_of - end_offset`` (rounded down) from all rows."""
-    return refresh(spark, raw, path, rollup, as_of, None, end_offset, **params)
+    """Fill every bucket before ``as_of - end_offset`` (rounded down) that the rollup
+    looks back to; older stored buckets stay.  Returns the buckets filled."""
+    _, end = refresh_window(as_of, rollup.width, None, end_offset)
+    start = None if rollup.oldest is None else floor_to(rollup.oldest(utc(as_of), **params), rollup.width)
+    return _store_window(spark, raw, path, rollup, start, end, as_of, **params)
+
+
+def _store_window(spark: SparkSession, raw: DataFrame, path: str, rollup: Rollup, start, end,
+                  as_of, **params) -> DataFrame:
+    bucket = F.col(rollup.bucket_col)
+    window = _in_buckets(bucket, start, end)
+    cols = [f.name for f in rollup.schema.fields]
+    fresh = recompute(raw, rollup, start, end, as_of, **params).select(*cols, at_date(bucket).alias("bucket_date"))
+    stored = _read_dates(spark, path, rollup)
+    last = (end - dt.timedelta(microseconds=1)).date()
+    dates = F.col("bucket_date") <= F.lit(last)
+    if start is not None:
+        dates = dates & (F.col("bucket_date") >= F.lit(start.date()))
+    stored = stored.where(dates)
+    kept = stored.where(~window)
+    # One empty row for each date makes sure that a date left without buckets is replaced too.
+    written = stored.select("bucket_date").union(fresh.select("bucket_date")).distinct()
+    empty = written.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in rollup.schema.fields), "bucket_date")
+    (kept.unionByName(fresh).unionByName(empty).repartition("bucket_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket_date").parquet(f"{path}/buckets"))
+
+    edge = refreshed_to(spark, path)
+    if start is None or edge is None or start <= edge:
+        micros = (end - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+        (spark.range(1).select(F.lit(micros).cast("long").alias("edge")).coalesce(1)
+         .write.parquet(f"{path}/refreshed/run={time.time_ns()}"))
+    return read_rollup(spark, path, rollup).where(window)
 
 
 def late_row_status(metrics: DataFrame, dx: DataFrame, as_of,
@@ -142,13 +170,13 @@ def rollup_name(rollup: Rollup) -> str:
     return "hourly" if rollup is MIN_RANGE else "daily"
 
 
-def read_with_tail(spark: SparkSession, raw: DataFrame, path: str, as_of,
-                   include_tail: bool = False, end_offset: dt.timedelta = DAY) -> DataFrame:
-    """Stored hourly buckets before the refreshed edge, plus (optionally) a live
-    aggregate of the rows from that edge on."""
-    _, edge = refresh_window(as_of, HOUR, None, end_offset)
-    stored = read_rollup(spark, path, MIN_RANGE).where(F.col("time_bucket_1h") < ts_lit(edge))
+def read_with_tail(spark: SparkSession, raw: DataFrame, path: str, include_tail: bool = False) -> DataFrame:
+    """Stored hourly buckets, plus (optionally) a live aggregate of the rows from the
+    time on up to which the store was filled."""
+    edge = refreshed_to(spark, path)
+    stored = read_rollup(spark, path, MIN_RANGE)
+    if edge is not None:
+        stored = stored.where(F.col("time_bucket_1h") < ts_lit(edge))
     if not include_tail:
         return stored
-    tail = min_range_per_hour(time_range(raw, edge, None))
-    return stored.unionByName(tail)
+    return stored.unionByName(min_range_per_hour(time_range(raw, edge, None)))

@@ -5,23 +5,24 @@ Every series is stored as Parquet partitioned by ``at_date`` (the UTC date of
 bound: the first prunes folders, the second reaches the Parquet reader.
 
 Compaction rewrites chosen date partitions grouped by the segment key and
-newest first within each key, zstd-compressed.  It writes the rewritten
-partitions to a fresh staging folder first, then replaces exactly those
-partitions with a dynamic partition overwrite (Spark removes the files it
-replaces).  Only one writer per table is assumed.
+newest first within each key, zstd-compressed, and replaces exactly those
+partitions.  A log beside the table (``<path>-compacted``) keeps later runs from
+rewriting dates without new rows.  Only one writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skywave import schemas
 from skywave.functions.clock import at_date, ts_lit, utc
 from skywave.operators.quality import guard_envelope
-from skywave.session import fresh_subdir, remove_own_folder
+from skywave.session import list_committed
 
 # Rows per output file; keeps files large enough to scan well and small enough to split.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -43,7 +44,8 @@ def write_time_series(df: DataFrame, path: str, mode: str = "append",
     """
     out = guard_envelope(with_partition_date(df))
     if cluster:
-        out = out.repartitionByRange("at_date", "at_time")
+        # An explicit count keeps small inputs spread: most of the time goes into opening files.
+        out = out.repartitionByRange(write_tasks(out), "at_date", "at_time", "seq")
     parts = ["at_date"] + (extra_partitions or [])
     overwrite = "dynamic" if extra_partitions else "static"
     (out.write.mode(mode).option("partitionOverwriteMode", overwrite)
@@ -52,6 +54,11 @@ def write_time_series(df: DataFrame, path: str, mode: str = "append",
      .partitionBy(*parts).parquet(path))
 
 
+def write_tasks(df: DataFrame) -> int:
+    """Tasks that write a partitioned table."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def read_series(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a stored series with its fixed schema plus ``at_date``."""
     schema = schemas.with_at_date(schemas.TABLES[name])
@@ -68,7 +75,7 @@ def time_range(df: DataFrame, start=None, end=None) -> DataFrame:
     if end is not None:
         df = df.where(F.col("at_time") < ts_lit(end))
         if "at_date" in df.columns:
-            df = df.where(F.col("at_date") <= F.lit(utc(end).date()))
+            df = df.where(F.col("at_date") <= F.lit((utc(end) - dt.timedelta(microseconds=1)).date()))
     return df
 
 
@@ -94,66 +101,66 @@ def segment_layout(df: DataFrame, segment_key: str) -> DataFrame:
     """Range-partition by (date, segment) and sort newest first within each segment.
 
     Range partitioning on the pair splits a hot date across tasks by segment;
-    a single hot segment is split by the sampler's bounds on ``at_time``.
+    a single hot segment is split by the sampler's bounds on ``at_time`` and ``seq``.
     """
-    order = [F.col("at_date"), F.col(segment_key).asc_nulls_last(), F.col("at_time").desc()]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [F.col("at_date"), F.col(segment_key).asc_nulls_last(), F.col("at_time").desc(), F.col("seq")]
+    return df.repartitionByRange(write_tasks(df), *order).sortWithinPartitions(*order)
 
 
-def compact_partitions(spark: SparkSession, path: str, name: str, work_dir: str,
-                       dates: list[dt.date] | None = None) -> int:
+def compact_partitions(spark: SparkSession, path: str, name: str,
+                       dates: list[dt.date] | None = None) -> None:
     """Rewrite the given date partitions (all when None) in segment order.
 
-    Returns the number of rows rewritten.  The rewritten rows equal the old
-    ones as a multiset; only files and order change.
+    The rows are written once, straight over their own partitions: Spark keeps the new
+    files aside until all are complete and only then replaces the old ones.
     """
     _, segment_key = schemas.TIME_SERIES[name]
     stored = read_series(spark, path, name)
     if dates is not None:
         if not dates:
-            return 0
+            return
         stored = stored.where(F.col("at_date").isin(dates))
-    staging = fresh_subdir(work_dir, f"compact-{name}")
-    laid_out = segment_layout(stored, segment_key)
-    (laid_out.write.mode("errorifexists").option("compression", "zstd")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("at_date").parquet(staging))
-    staged = read_series(spark, staging, name)
-    before = stored.count()
-    after = staged.count()
-    if before != after:
-        raise RuntimeError(f"compaction of {name} changed the row count: {before} -> {after}")
-    # Replace exactly the staged partitions; the staging copy is already in segment order.
-    (staged.sortWithinPartitions("at_date", F.col(segment_key).asc_nulls_last(),
-                                 F.col("at_time").desc())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (segment_layout(stored, segment_key).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("at_date").parquet(path))
-    remove_own_folder(spark, staging)
-    return after
 
 
-def compact_segments(spark: SparkSession, path: str, name: str, work_dir: str) -> DataFrame:
+def compaction_log(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that each date of the series at ``path`` had when it was last compacted."""
+    schema = "at_date date, n long"
+    if not list_committed(spark, f"{path}-compacted", "run="):
+        return spark.createDataFrame([], schema)
+    runs = spark.read.schema(schema + ", run long").parquet(f"{path}-compacted")
+    return runs.groupBy("at_date").agg(F.max_by("n", "run").alias("n"))
+
+
+def compact_segments(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Compact every partition of a stored series and return the rewritten table."""
-    compact_partitions(spark, path, name, work_dir)
+    compact_partitions(spark, path, name)
     return read_series(spark, path, name)
 
 
-def compact_older_than(spark: SparkSession, paths: dict[str, str], work_dir: str, as_of,
+def compact_older_than(spark: SparkSession, paths: dict[str, str], as_of,
                        age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Compact, per series, the dates whose end (next midnight) is at or before
-    ``as_of - age``; report (table_name, at_date, compacted, n) for every date."""
+    ``as_of - age``; report (table_name, at_date, compacted, n) for every date.
+
+    A date is rewritten once, and again only when rows have been added since.
+    """
     cutoff = utc(as_of) - age
     # A date qualifies when date + 1 day <= cutoff, i.e. date <= cutoff's date - 1 day
     # (or the cutoff's own date when the cutoff is exactly midnight).
     last_date = (cutoff - dt.timedelta(days=1)).date()
     reports = []
     for name, path in paths.items():
-        counts = partition_counts(spark, path, name)
+        counts = partition_counts(spark, path, name).where(F.col("at_date") <= F.lit(last_date))
         # The list of dates is bounded by the calendar, not by the data volume.
-        old_dates = [r.at_date for r in counts.where(F.col("at_date") <= F.lit(last_date))
-                     .select("at_date").collect()]
-        compact_partitions(spark, path, name, work_dir, old_dates)
+        due = counts.join(compaction_log(spark, path), ["at_date", "n"], "left_anti").collect()
+        compact_partitions(spark, path, name, [r.at_date for r in due])
+        if due:
+            (spark.createDataFrame(due, counts.schema).coalesce(1)
+             .write.parquet(f"{path}-compacted/run={time.time_ns()}"))
         reports.append(partition_counts(spark, path, name).select(
             F.lit(name).alias("table_name"), "at_date",
             (F.col("at_date") <= F.lit(last_date)).alias("compacted"), "n"))
@@ -163,17 +170,15 @@ def compact_older_than(spark: SparkSession, paths: dict[str, str], work_dir: str
     return out
 
 
-def reset_table(spark: SparkSession, name: str, schema, location: str,
+def reset_table(spark: SparkSession, name: str, schema: StructType,
                 dependents: list[str] | None = None) -> DataFrame:
     """Drop a table (and the listed dependents) if present and recreate it empty.
 
-    Tables are catalog tables over Parquet at ``location``.  Dependents are
-    dropped first, as a cascading drop would.
+    Tables are managed by the catalog, so dropping one drops its rows too.  Dependents
+    are dropped first, as a cascading drop would.
     """
     for dep in dependents or []:
-        spark.sql(f"DROP TABLE IF EXISTS {dep}")
         spark.sql(f"DROP VIEW IF EXISTS {dep}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.createDataFrame([], schema).write.saveAsTable(name)
     return spark.table(name)

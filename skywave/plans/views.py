@@ -17,23 +17,29 @@ def register_views(spark: SparkSession, closest: DataFrame, cities: DataFrame) -
     return [CLOSEST_VIEW, CITY_VIEW]
 
 
-def register_functions(spark: SparkSession) -> None:
+def register_functions(spark: SparkSession, client_addr: str | None = None,
+                       server_addr: str | None = None) -> None:
     """SQL functions for SQL users.
 
     * ``str_day_dow(text)``: 0..6 for Sun..Sat (case-sensitive), else -1.
     * ``ins_sat_metric(sat, name, value)``, ``ins_dx_metric(city, name, value)`` and
       ``ins_sat_pass_prediction(sat, day, rise_time, rise_az, set_time, set_az,
-      up_duration)``: table functions returning the row as it is stored, each
-      field trimmed of spaces.  They write nothing; use them in
+      up_duration)``: table functions returning the row as it is stored: both
+      addresses (by default the Spark driver's host), the time of the statement,
+      and each field trimmed of spaces.  They write nothing; use them in
       ``INSERT INTO ... SELECT * FROM ins_...(...)`` or over a table with LATERAL.
     """
     cases = " ".join(f"WHEN '{d}' THEN {i}" for i, d in enumerate(WEEKDAYS))
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION str_day_dow(d STRING) RETURNS INT "
               f"RETURN CASE d {cases} ELSE -1 END")
+    host = spark.conf.get("spark.driver.host", "localhost")
+    addresses = ["'" + (a or host).replace("\\", "\\\\").replace("'", "\\'") + "'"
+                 for a in (client_addr, server_addr)]
     for fname, cols in ROW_FUNCTIONS.items():
         args = ", ".join(f"a_{c} STRING" for c in cols)
-        outs = ", ".join(f"{c} STRING" for c in cols)
-        body = ", ".join(f"trim(a_{c}) AS {c}" for c in cols)
+        outs = ", ".join(["client_addr STRING", "server_addr STRING", "at_time TIMESTAMP",
+                          *(f"{c} STRING" for c in cols)])
+        body = ", ".join([*addresses, "current_timestamp()", *(f"trim(a_{c})" for c in cols)])
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {fname}({args}) RETURNS TABLE ({outs}) "
                   f"RETURN SELECT {body}")
 

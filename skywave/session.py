@@ -62,15 +62,6 @@ def fresh_subdir(base: str, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (a staging copy).  Never call it on a
-    path that came from a caller, a setting or the data."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
-
-
 def list_committed(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of sub-folders of ``path`` starting with ``prefix`` whose Spark write
     committed (they hold a ``_SUCCESS`` marker).  Empty when ``path`` is absent."""

@@ -47,16 +47,3 @@ def starts_with_any(line: Column, prefixes: list[str]) -> Column:
     for p in prefixes:
         cond = cond | line.startswith(p)
     return cond
-
-
-def spread_captures(captures: DataFrame) -> DataFrame:
-    """Spread a capture table read as fewer splits than the session has cores.
-
-    A reply body expands into many lines, so a single large split would leave
-    one task to parse and write everything.  With enough splits (the usual
-    case on a cluster) the table is returned unchanged and nothing shuffles.
-    """
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    if captures.rdd.getNumPartitions() >= cores:
-        return captures
-    return captures.repartition(cores)

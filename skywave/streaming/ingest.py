@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from skywave import schemas
 from skywave.plans.ingest import REPORT, ingest_batch, read_ledger
-from skywave.streaming.rollups import file_stream
+from skywave.streaming.rollups import read_stream
 
 
 def run_capture_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                        available_now: bool = True, max_files: int | None = None):
     """Start (or resume) the capture ingest stream; returns the query handle."""
-    stream = file_stream(spark, source, schemas.CAPTURES, "*captures.parquet", max_files)
+    stream = read_stream(spark, source, "captures", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, root, f"s{batch_id:012d}")

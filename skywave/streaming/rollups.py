@@ -30,24 +30,22 @@ from skywave.session import list_committed, list_subfolders
 DEFAULT_LATENESS = "7 days"
 
 
-def read_stream(spark: SparkSession, folder: str, name: str,
+def stream_path(folder: str, name: str) -> str:
+    """Stream path of a landed table, whether it is one file or a folder of part files."""
+    return f"{folder.rstrip('/')}/{name}.parquet*"
+
+
+def read_stream(spark: SparkSession, path: str, name: str,
                 max_files: int | None = None) -> DataFrame:
     """Table ``name`` read as a stream with its fixed schema.
 
-    ``folder`` is watched for new files whose names end in ``<name>.parquet``.
+    ``path`` is the table's folder or a pattern such as ``stream_path`` returns; every
+    file in it belongs to the table, whatever its name.
     """
-    return file_stream(spark, folder, schemas.TABLES[name], f"*{name}.parquet", max_files)
-
-
-def file_stream(spark: SparkSession, folder: str, schema, glob: str | None,
-                max_files: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` (optionally those matching ``glob``) as a stream."""
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _write_changes(df: DataFrame, path: str, batch_id: int) -> None:
@@ -168,12 +166,11 @@ def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
     days = touched.select(at_date(F.col("time_bucket_1d")).alias("at_date")).distinct()
     # Semi-join on the partition column lets dynamic partition pruning skip other dates.
     rows = stored.join(days, "at_date", "left_semi")
-    fresh = daily_stats(fahrenheit_readings(rows, as_of, months))
+    readings = fahrenheit_readings(rows, as_of, months)
     # NULL-safe match: readings without a city form their own group.
-    cond = ((fresh["time_bucket_1d"] == touched["time_bucket_1d"])
-            & fresh["d_city"].eqNullSafe(touched["d_city"]))
-    changed = fresh.join(touched, cond, "left_semi")
-    _write_changes(changed, rollup_path, batch_id)
+    cond = ((readings["time_bucket_1d"] == touched["time_bucket_1d"])
+            & readings["d_city"].eqNullSafe(touched["d_city"]))
+    _write_changes(daily_stats(readings.join(touched, cond, "left_semi")), rollup_path, batch_id)
 
 
 def run_daily_temperature_stream(spark: SparkSession, source: str, store: str, rollup_path: str,

@@ -22,7 +22,7 @@ def _tables(spark, name="odd"):
 def test_export_then_scan_keeps_every_city(spark, workdir):
     union = cities.city_union(*_tables(spark))
     cities.export_city_list(union, workdir)
-    first = sorted(glob.glob(f"{workdir}/part-*"))[0]
+    first, = glob.glob(f"{workdir}/part-*")
     with open(first, encoding="utf-8") as fh:
         assert fh.readline() == "city\tlat\tlon\n"
     back = Counter(tuple(r) for r in cities.scan_city_list(spark, workdir).collect())

@@ -18,10 +18,11 @@ def test_views_and_functions(spark):
                     "str_day_dow(NULL)").first()
     assert tuple(got) == (0, 6, -1, -1)
     row = spark.sql("SELECT * FROM ins_sat_metric(' AO-91 ', 'Range ', ' 12 km\\t ')").first()
-    assert tuple(row) == ("AO-91", "Range", "12 km\t")
+    assert row.client_addr and row.server_addr and row.at_time
+    assert tuple(row)[3:] == ("AO-91", "Range", "12 km\t")
     row = spark.sql("SELECT * FROM ins_sat_pass_prediction('x', ' Tue', '10h13 ', '221', "
                     "'', ' 151', '14:05')").first()
-    assert tuple(row) == ("x", "Tue", "10h13", "221", "", "151", "14:05")
+    assert tuple(row)[3:] == ("x", "Tue", "10h13", "221", "", "151", "14:05")
 
 
 def test_approx_distinct_receivers_within_five_percent(spark):
@@ -69,12 +70,27 @@ def test_band_names_follow_the_band_edges(spark):
     assert got == ["20m", "160m", "3cm", "other", None]
 
 
-def test_spot_band_activity_counts(spark):
+def test_spot_band_activity_is_close_to_exact_values(spark):
+    from skywave.operators.spots import band_of
     folder = data_dir("sf0.01")
-    got = jobs.spot_band_activity_per_hour(spark, folder)
-    total = got.agg(F.sum("spots")).first()[0]
-    assert total == pd.read_parquet(f"{folder}/livespots.parquet").shape[0]
-    assert got.where("transmitters < 1 OR receivers < 0").count() == 0
+    keys = ["time_bucket_1h", "band", "s_mode"]
+    exact = (spark.read.parquet(f"{folder}/livespots.parquet")
+             .groupBy(F.date_trunc("hour", "at_time").alias("time_bucket_1h"), band_of(F.col("hz")).alias("band"), "s_mode")
+             .agg(F.count("*"), F.countDistinct("txcall"), F.countDistinct("rxcall"),
+                  F.sort_array(F.collect_list("snr"))))
+    exact = {tuple(r)[:3]: tuple(r)[3:] for r in exact.collect()}
+    got = {tuple(r[k] for k in keys): r for r in jobs.spot_band_activity_per_hour(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for key, (spots, senders, receivers, snr) in exact.items():
+        row = got[key]
+        assert row.spots == spots
+        assert abs(row.transmitters - senders) <= max(1, 0.06 * senders)  # three standard errors
+        assert abs(row.receivers - receivers) <= max(1, 0.06 * receivers)
+        if snr:  # a value whose rank is within a thousandth of the middle
+            low, high = (len(snr) - 1) // 2 - len(snr) // 1000, len(snr) // 2 + len(snr) // 1000
+            assert snr[max(low, 0)] <= row.median_snr <= snr[min(high, len(snr) - 1)]
+        else:
+            assert row.median_snr is None
 
 
 def test_spot_path_distance_matches_python(spark):

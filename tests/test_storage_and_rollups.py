@@ -33,7 +33,7 @@ def test_compaction_keeps_rows_and_orders_segments(spark, workdir):
     spots = read_table(spark, data_dir("odd"), "livespots")
     path = f"{workdir}/spots"
     storage.write_time_series(spots, path)
-    out = storage.compact_segments(spark, path, "livespots", workdir)
+    out = storage.compact_segments(spark, path, "livespots")
     cols = [f.name for f in schemas.LIVESPOTS.fields]
     assert Counter(tuple(r) for r in out.select(*cols).collect()) == \
         Counter(tuple(r) for r in spots.collect())
@@ -52,7 +52,7 @@ def test_compact_older_than_marks_only_old_dates(spark, workdir):
     storage.write_time_series(dx, path)
     as_of = dt.datetime(2024, 1, 20, 10, 30, tzinfo=UTC)
     report = {r.at_date: r for r in storage.compact_older_than(
-        spark, {"dx_metrics": path}, workdir, as_of).collect()}
+        spark, {"dx_metrics": path}, as_of).collect()}
     assert all(r.compacted == (d <= dt.date(2024, 1, 12)) for d, r in report.items())
     assert any(r.compacted for r in report.values())
     assert sum(r.n for r in report.values()) == dx.count()
@@ -133,8 +133,8 @@ def test_tail_adds_buckets_after_the_stored_edge(spark, workdir):
     metrics = read_table(spark, data_dir("sf0.001"), "satellite_metrics")
     as_of = dt.datetime(2024, 6, 1, tzinfo=UTC)
     rollups.backfill(spark, metrics, workdir, rollups.MIN_RANGE, as_of)
-    stored = rollups.read_with_tail(spark, metrics, workdir, as_of, include_tail=False)
-    full = rollups.read_with_tail(spark, metrics, workdir, as_of, include_tail=True)
+    stored = rollups.read_with_tail(spark, metrics, workdir, include_tail=False)
+    full = rollups.read_with_tail(spark, metrics, workdir, include_tail=True)
     edge = dt.datetime(2024, 5, 31)
     assert stored.where(F.col("time_bucket_1h") >= edge).count() == 0
     assert Counter(tuple(r) for r in full.collect()) == \
