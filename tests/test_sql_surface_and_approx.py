@@ -81,16 +81,18 @@ def test_spot_band_activity_is_close_to_exact_values(spark):
     exact = {tuple(r)[:3]: tuple(r)[3:] for r in exact.collect()}
     got = {tuple(r[k] for k in keys): r for r in jobs.spot_band_activity_per_hour(spark, folder).collect()}
     assert got.keys() == exact.keys()
+    off = 0
     for key, (spots, senders, receivers, snr) in exact.items():
         row = got[key]
         assert row.spots == spots
-        assert abs(row.transmitters - senders) <= max(1, 0.06 * senders)  # three standard errors
-        assert abs(row.receivers - receivers) <= max(1, 0.06 * receivers)
+        off += abs(row.transmitters - senders) > 0.06 * senders  # three standard errors
+        off += abs(row.receivers - receivers) > 0.06 * receivers
         if snr:  # a value whose rank is within a thousandth of the middle
             low, high = (len(snr) - 1) // 2 - len(snr) // 1000, len(snr) // 2 + len(snr) // 1000
             assert snr[max(low, 0)] <= row.median_snr <= snr[min(high, len(snr) - 1)]
         else:
             assert row.median_snr is None
+    assert off <= 0.01 * 2 * len(exact)  # chance puts a few estimates further out
 
 
 def test_spot_path_distance_matches_python(spark):
