@@ -7,6 +7,8 @@ from pyspark.sql.column import Column
 
 from skywave.session import fresh_subdir, shared_dir
 
+SAMPLE_PARTS = 256
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table ``<folder>/<name>.parquet`` of the text collection."""
@@ -39,13 +41,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 
     ``labels`` holds (doc_id, label).  Ids are chosen by their hash from the narrow
     label table, so the sample is the same on every run, and only the chosen ids'
-    texts are read.  Rows without an id, label or text are left out.
+    texts are read.  A class is first cut down in ``SAMPLE_PARTS`` parts, so no task
+    sorts all of its ids.  Rows without an id, label or text are left out.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("doc_id is not null and label is not null")
-              .select("doc_id", "label").distinct()
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_class).drop("place"))
+    def first(ids: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy("label", *keys).orderBy("hash", "doc_id")
+        return ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
+
+    ids = (labels.where("doc_id is not null and label is not null").select("doc_id", "label").distinct()
+           .withColumn("hash", F.xxhash64("doc_id")).withColumn("part", F.pmod("hash", F.lit(SAMPLE_PARTS))))
+    chosen = first(first(ids, "part")).select("doc_id", "label")
     return id_and_text(docs).where("text is not null").join(chosen, "doc_id").select("label", "text")
 
 

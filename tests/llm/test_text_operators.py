@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skywave.llm import (decontaminate, exact_dedup, language, packing, quality, secret_scan, sharding, simhash,
                          token_files, toxicity)
+from skywave.llm.common import labelled_sample
 from skywave.llm.components import smallest_reachable
 from skywave.llm.tokens import WordEncoder, tokenizer_path
 
@@ -225,6 +226,15 @@ def labelled(spark, mark):
     return rows, spark.createDataFrame(rows, "doc_id long, text string, label int")
 
 
+def test_samples_take_the_smallest_hashes_of_each_class(spark):
+    table = spark.range(3000).selectExpr("id as doc_id", "'a text' as text", "cast(id % 3 = 0 as int) as label")
+    hashed = table.select("label", F.xxhash64("doc_id").alias("hash"), "doc_id").collect()
+    want = {r.doc_id for y in (0, 1) for r in sorted((r for r in hashed if r.label == y), key=lambda r: r.hash)[:40]}
+    named = table.withColumn("text", F.col("doc_id").cast("string"))
+    got = labelled_sample(named, table.union(table).select("doc_id", "label"), 40).collect()
+    assert len(got) == 80 and {int(r.text) for r in got} == want
+
+
 def test_toxicity_is_learned_and_whole_texts_count(spark, docs):
     rows, table = labelled(spark, lambda i: sentence(i, 40 + i % 50) + " you grobnik" + ["", "s", "en"][i % 3])
     model = toxicity.train(table.where("doc_id < 180"), table.select("doc_id", "label"))
