@@ -41,8 +41,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 
     ``labels`` holds (doc_id, label).  Ids are chosen by their hash from the narrow
     label table, so the sample is the same on every run, and only the chosen ids'
-    texts are read.  A class is first cut down in ``SAMPLE_PARTS`` parts, so no task
-    sorts all of its ids.  Rows without an id, label or text are left out.
+    texts are read.  A class is first cut down in ``SAMPLE_PARTS`` parts, so the last sort
+    gets at most that many times ``per_class`` ids.  Rows without an id, label or text are
+    left out.
     """
     def first(ids: DataFrame, *keys: str) -> DataFrame:
         order = Window.partitionBy("label", *keys).orderBy("hash", "doc_id")
