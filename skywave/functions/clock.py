@@ -82,6 +82,22 @@ def clock_text_to_interval(text: Column) -> Column:
     return F.make_dt_interval(F.lit(0), nums[0], nums[1], F.lit(0))
 
 
+def clock_of_day(text: Column) -> Column:
+    """Microseconds since midnight of a clock text such as '10h13', '23h' or '7'.
+
+    NULL for a NULL or blank text, a part that isn't a whole number, an hour over 23 or a
+    minute over 59.
+    """
+    from skywave.functions.text import trim_spaces
+
+    def number(n: int, most: int) -> Column:
+        part = _clock_part(text, n)
+        value = F.when(part == "", F.lit(0)).when(part.rlike(r"^[0-9]+\z"), part.try_cast("int"))
+        return F.when(value <= most, value.cast("long"))
+
+    return F.when(trim_spaces(text) != "", (number(1, 23) * 60 + number(2, 59)) * 60_000_000)
+
+
 def months_before(as_of: dt.datetime, months: int) -> dt.datetime:
     """Calendar subtraction: the same day and time ``months`` earlier, clamped to
     the month's last day (30 Sep 2024 minus 7 months is 29 Feb 2024)."""

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywave import schemas
-from skywave.functions.clock import minute_12h_text
-from skywave.operators import (cities, ingest, passes, quality, ranges, spots, targets,
-                               temperature, weather)
+from skywave.functions.clock import floor_to, minute_12h_text
+from skywave.operators import (cities, contacts, ingest, pass_times, passes, polls, quality, ranges,
+                               spots, targets, temperature, weather)
 from skywave.operators.ordering import shuffle_rows as _shuffle, sort_by_random_key as _random_key
 from skywave.plans import ingest as batch_ingest
-from skywave.plans import rollups, storage, views
+from skywave.plans import rollups, storage, upkeep, views
 from skywave.session import fresh_subdir, shared_dir, use_utc
 from skywave.sources.captures import scan_capture_lines as _scan_lines
 from skywave.sources.tables import read_table
@@ -84,6 +84,10 @@ def trim_reading_fields(spark, folder):
                                     ["m_sat_name", "m_name", "m_value"])
 
 
+def satellite_poll_snapshots(spark, folder):
+    return polls.satellite_poll_snapshots(_t(spark, folder, "satellite_metrics"))
+
+
 # --- city temperature -----------------------------------------------------------
 
 def daily_city_temperature(spark, folder, as_of=None, months=7):
@@ -112,6 +116,10 @@ def approx_median_temperature_per_city_day(spark, folder):
     return temperature.approx_median_temperature(_t(spark, folder, "dx_metrics"))
 
 
+def city_temperature_hourly(spark, folder):
+    return temperature.city_temperature_hourly(_t(spark, folder, "dx_metrics"))
+
+
 def city_weather_daily(spark, folder):
     return weather.city_weather_daily(_t(spark, folder, "dx_metrics"))
 
@@ -165,6 +173,15 @@ def append_pass_predictions(spark, folder):
          "p_up_duration"])
 
 
+def pass_calendar(spark, folder):
+    return pass_times.pass_calendar(_t(spark, folder, "satellite_pass_predictions"))
+
+
+def closest_range_per_pass(spark, folder):
+    return pass_times.closest_range_per_pass(_t(spark, folder, "satellite_pass_predictions"),
+                                             _t(spark, folder, "satellite_metrics"))
+
+
 # --- cities and targets ---------------------------------------------------------
 
 def _cities(spark, folder):
@@ -367,6 +384,18 @@ def spot_path_distance(spark, folder):
     return spots.spot_path_distance(_t(spark, folder, "livespots"))
 
 
+def spot_activations(spark, folder, max_age=dt.timedelta(hours=24)):
+    return contacts.spot_activations(_t(spark, folder, "livespots"), _t(spark, folder, "ontheair"), max_age)
+
+
+def reciprocal_paths(spark, folder):
+    return contacts.reciprocal_paths(_t(spark, folder, "livespots"))
+
+
+def collector_daily_health(spark, folder):
+    return polls.collector_daily_health(_series(spark, folder))
+
+
 def ontheair_activations_per_day(spark, folder):
     return spots.ontheair_activations_per_day(_t(spark, folder, "ontheair"))
 
@@ -426,6 +455,10 @@ def register_views(spark, folder):
     return spark.sql(f"SELECT * FROM {names[0]}")
 
 
+def insert_readings_from_sql(spark, folder):
+    return views.insert_readings(spark, {name: _t(spark, folder, name) for name in views.ROW_TABLES.values()})
+
+
 # --- rollups --------------------------------------------------------------------
 
 def refresh_min_range_rollup(spark, folder, as_of=None, path=None):
@@ -475,6 +508,19 @@ def read_rollup_with_tail(spark, folder, as_of=None, include_tail=False):
     return rollups.read_with_tail(spark, metrics, path, include_tail)
 
 
+def run_upkeep_policies(spark, folder, runs=3):
+    """Store all series, then run the upkeep at ``runs`` midnights in a row, the last one
+    being the first after the newest row."""
+    root, newest = _work(spark, "upkeep"), []
+    for name, df in _series(spark, folder).items():
+        storage.write_time_series(df, f"{root}/{name}")
+        newest.append(data_now(df))
+    last = floor_to(max(newest), rollups.DAY) + rollups.DAY
+    for back in reversed(range(runs)):
+        upkeep.run_upkeep(spark, root, last - back * rollups.DAY)
+    return upkeep.upkeep_log(spark, root)
+
+
 # --- streaming ------------------------------------------------------------------
 
 def stream_min_range_per_hour(spark, folder, lateness=stream_rollups.DEFAULT_LATENESS):

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skywave.functions.clock import day_start, months_before, ts_lit, utc
+from skywave.functions.clock import MICROS_PER_HOUR, day_start, months_before, ts_lit, utc
 from skywave.functions.numbers import TEMPERATURE_TYPE, parse_temperature_f, round_half_away_div
 
 DEFAULT_SLICE_SECONDS = 300
@@ -154,6 +154,26 @@ def approx_median_temperature(dx: DataFrame, accuracy: int = 10000) -> DataFrame
         _tenths(F.percentile_approx("v10", 0.5, accuracy)).alias("median_f"))
 
 
+def city_temperature_hourly(dx: DataFrame) -> DataFrame:
+    """Mean Fahrenheit temperature of every hour from a city's first reading to its last.
+
+    An hour without readings lies on the straight line between its neighbours that have
+    some.  The window sees one row per city and hour, and each row brings forth the empty
+    hours up to the next.
+    """
+    hour = F.floor(F.unix_micros(F.col("at_time")) / MICROS_PER_HOUR)
+    hours = (fahrenheit_readings(dx, None, None).groupBy("d_city", hour.alias("hour"))
+             .agg(F.count(F.lit(1)).alias("n"), (F.sum("v10") / F.count(F.lit(1)) / 10).alias("mean")))
+    in_order = Window.partitionBy("d_city").orderBy("hour")
+    gap = F.coalesce(F.lead("hour").over(in_order) - F.col("hour"), F.lit(1))
+    rise = F.coalesce(F.lead("mean").over(in_order) - F.col("mean"), F.lit(0.0))
+    return (hours.select("*", gap.alias("gap"), rise.alias("rise"))
+            .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+            .select(F.timestamp_micros((F.col("hour") + F.col("step")) * MICROS_PER_HOUR).alias("time_bucket_1h"),
+                    "d_city", F.when(F.col("step") == 0, F.col("n")).otherwise(0).alias("readings"),
+                    (F.col("mean") + F.col("rise") * F.col("step") / F.col("gap")).alias("temp_f")))
+
+
 def readings_since(dx: DataFrame, as_of, months: int = 7) -> DataFrame:
     """Every row at or after ``as_of`` minus ``months`` calendar months, no upper bound."""
     return dx.where(F.col("at_time") >= ts_lit(months_before(utc(as_of), months)))
@@ -171,4 +191,4 @@ def first_last_per_day(dx: DataFrame) -> DataFrame:
 
 __all__ = ["parse_temperature_readings", "fahrenheit_readings", "daily_stats",
            "daily_city_temperature", "time_weight_summary", "approx_median_temperature",
-           "readings_since", "first_last_per_day"]
+           "city_temperature_hourly", "readings_since", "first_last_per_day"]

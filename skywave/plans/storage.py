@@ -141,6 +141,25 @@ def compact_segments(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_series(spark, path, name)
 
 
+def last_aged_date(as_of, age: dt.timedelta) -> dt.date:
+    """The newest date whose end (next midnight) is at or before ``as_of - age``."""
+    return (utc(as_of) - age - dt.timedelta(days=1)).date()
+
+
+def compact_due(spark: SparkSession, path: str, name: str, as_of,
+                age: dt.timedelta = dt.timedelta(days=7)) -> dict[dt.date, int]:
+    """Compact the aged dates of one series that have new rows since they were last
+    compacted; return those dates with their row counts."""
+    counts = partition_counts(spark, path, name).where(F.col("at_date") <= F.lit(last_aged_date(as_of, age)))
+    # The list of dates is bounded by the calendar, not by the data volume.
+    due = counts.join(compaction_log(spark, path), ["at_date", "n"], "left_anti").collect()
+    compact_partitions(spark, path, name, [r.at_date for r in due])
+    if due:
+        (spark.createDataFrame(due, counts.schema).coalesce(1)
+         .write.parquet(f"{path}-compacted/run={time.time_ns()}"))
+    return {r.at_date: r.n for r in due}
+
+
 def compact_older_than(spark: SparkSession, paths: dict[str, str], as_of,
                        age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Compact, per series, the dates whose end (next midnight) is at or before
@@ -148,19 +167,10 @@ def compact_older_than(spark: SparkSession, paths: dict[str, str], as_of,
 
     A date is rewritten once, and again only when rows have been added since.
     """
-    cutoff = utc(as_of) - age
-    # A date qualifies when date + 1 day <= cutoff, i.e. date <= cutoff's date - 1 day
-    # (or the cutoff's own date when the cutoff is exactly midnight).
-    last_date = (cutoff - dt.timedelta(days=1)).date()
+    last_date = last_aged_date(as_of, age)
     reports = []
     for name, path in paths.items():
-        counts = partition_counts(spark, path, name).where(F.col("at_date") <= F.lit(last_date))
-        # The list of dates is bounded by the calendar, not by the data volume.
-        due = counts.join(compaction_log(spark, path), ["at_date", "n"], "left_anti").collect()
-        compact_partitions(spark, path, name, [r.at_date for r in due])
-        if due:
-            (spark.createDataFrame(due, counts.schema).coalesce(1)
-             .write.parquet(f"{path}-compacted/run={time.time_ns()}"))
+        compact_due(spark, path, name, as_of, age)
         reports.append(partition_counts(spark, path, name).select(
             F.lit(name).alias("table_name"), "at_date",
             (F.col("at_date") <= F.lit(last_date)).alias("compacted"), "n"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skywave.functions.clock import WEEKDAYS
 
@@ -44,6 +47,34 @@ def register_functions(spark: SparkSession, client_addr: str | None = None,
                   f"RETURN SELECT {body}")
 
 
+def insert_readings(spark: SparkSession, series: dict[str, DataFrame]) -> DataFrame:
+    """Insert the texts of every row of three series into new tables, through the row
+    functions, in SQL; return what the tables hold.
+
+    Columns: table_name, the envelope as stamped by the insert, and the stored texts.
+    """
+    register_functions(spark)
+    stored = None
+    for function, name in ROW_TABLES.items():
+        cols, source, table = ROW_FUNCTIONS[function], f"from_{name}", f"{name}_{uuid.uuid4().hex[:12]}"
+        series[name].createOrReplaceTempView(source)
+        texts = ", ".join(f"{c} STRING" for c in cols)
+        spark.sql(f"CREATE TABLE {table} (client_addr STRING, server_addr STRING, at_time TIMESTAMP, {texts}) USING parquet")
+        spark.sql(f"INSERT INTO {table} SELECT f.* FROM {source} s, "
+                  f"LATERAL {function}({', '.join(f's.{c}' for c in cols)}) f")
+        rows = spark.table(table).select(F.lit(name).alias("table_name"), "client_addr", "server_addr", "at_time",
+                                         F.array(*cols).alias("fields"))
+        stored = rows if stored is None else stored.union(rows)
+    return stored
+
+
+# Insert-style table functions and the tables that their rows are for.
+ROW_TABLES = {
+    "ins_sat_metric": "satellite_metrics",
+    "ins_sat_pass_prediction": "satellite_pass_predictions",
+    "ins_dx_metric": "dx_metrics",
+}
+
 # Insert-style table functions and the text fields they return.
 ROW_FUNCTIONS = {
     "ins_sat_metric": ["m_sat_name", "m_name", "m_value"],
