@@ -64,14 +64,13 @@ def base_and_tokens(docs: DataFrame) -> DataFrame:
     return found.withColumn("tokens", free)
 
 
-def training_tokens(docs: DataFrame, found: DataFrame, sample: int = 2000) -> DataFrame:
-    """(token, random): values of the known spans as random strings, and the words of
-    ``sample`` documents, chosen by id hash, as ordinary identifiers."""
+def training_tokens(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(token, random): values of the known spans as random strings, and the words of all
+    documents as ordinary identifiers.  Both grow with the collection, so their balance,
+    which decides on pairs that neither has, doesn't depend on its size."""
     values = found.select(F.explode("base.value").alias("token"), F.lit(True).alias("random"))
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     words = F.regexp_extract_all("text", F.lit(r"([A-Za-z][A-Za-z_-]{5,})"), F.lit(1))
-    ordinary = id_and_text(docs).join(chosen, "doc_id").select(F.explode(words).alias("token"), F.lit(False).alias("random"))
-    return values.union(ordinary)
+    return values.union(docs.select(F.explode(words).alias("token"), F.lit(False).alias("random")))
 
 
 def pair_codes(token: Column) -> Column:
@@ -88,13 +87,15 @@ def pair_ratios(samples: DataFrame) -> list[float]:
     """For each character pair, the log-likelihood ratio of its second character after
     its first, random strings over ordinary identifiers, with half a count added.
 
-    The table that comes to the driver has one row per label and pair: at most twice
-    the square of the alphabet.  Without samples of both kinds every ratio is zero.
+    Equal tokens are counted before they are cut into pairs.  The table that comes to the
+    driver has one row per label and pair: at most twice the square of the alphabet.
+    Without samples of both kinds every ratio is zero.
     """
     size = len(ALPHABET) + 1
     counts = {True: [0.0] * size * size, False: [0.0] * size * size}
-    pairs = samples.where("char_length(token) > 1").select("random", F.explode(pair_codes(F.col("token"))).alias("pair"))
-    for row in pairs.groupBy("random", "pair").count().collect():
+    tokens = samples.where("char_length(token) > 1").groupBy("random", "token").count()
+    pairs = tokens.select("random", "count", F.explode(pair_codes(F.col("token"))).alias("pair"))
+    for row in pairs.groupBy("random", "pair").agg(F.sum("count").alias("count")).collect():
         counts[row["random"]][row["pair"]] = float(row["count"])
     if not any(counts[True]) or not any(counts[False]):
         return [0.0] * size * size

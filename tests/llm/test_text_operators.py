@@ -111,6 +111,19 @@ def test_secret_spans_equal_pattern_search(spark):
     assert [s.value for s in got[6].spans] == [key] and not got[7].spans
 
 
+def test_unknown_secrets_are_found_at_any_collection_size(spark):
+    pick = random.Random(8)
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(pick.choices(capitals + "0123456789", k=32)) for _ in range(100)]
+    texts = [re.sub(r"\b[a-z]", lambda _: pick.choice(capitals), sentence(i, 20)) + f" see {keys[i % 100]}" * (i < 100)
+             + f" token={pick.getrandbits(160):040x}" * (i % 20 == 0) for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for copies in (1, 100):
+        many = docs.crossJoin(spark.range(copies)).selectExpr("doc_id + 1000 * id as doc_id", "text")
+        found = secret_scan.scan(many).where("doc_id < 100").select(F.explode("spans.value")).collect()
+        assert len({r[0] for r in found} & set(keys)) >= 95
+
+
 def test_fingerprint_groups_reach_every_link(spark):
     pick = random.Random(3)
     prints = [0, 3, 12, 15 << 60, -1, -1 ^ 5] + [pick.getrandbits(64) - (1 << 63) for _ in range(40)]
