@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.column import Column
 
@@ -52,7 +54,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     ids = (labels.where("doc_id is not null and label is not null").select("doc_id", "label").distinct()
            .withColumn("hash", F.xxhash64("doc_id")).withColumn("part", F.pmod("hash", F.lit(SAMPLE_PARTS))))
     chosen = first(first(ids, "part")).select("doc_id", "label")
-    return id_and_text(docs).where("text is not null").join(chosen, "doc_id").select("label", "text")
+    return id_and_text(docs).where("text is not null").join(F.broadcast(chosen), "doc_id").select("label", "text")
+
+
+def mix_shift(labels: DataFrame, per_class: int) -> float:
+    """What to add to the log-odds of class 1 of a model fitted on ``labelled_sample``.
+
+    The sample takes a smaller share of a large class than of a small one; this gives the
+    model the mix of classes that all ``labels`` (doc_id, label 0 or 1) have.  It is zero
+    where the sample took every label.
+    """
+    ids = labels.where("doc_id is not null and label is not null").select("doc_id", "label").distinct()
+    thinned = {bool(r["label"]): max(r["count"] / per_class, 1) for r in ids.groupBy("label").count().collect()}
+    return math.log(thinned.get(True, 1) / thinned.get(False, 1))
 
 
 def row_key(text_col: str = "text") -> Column:

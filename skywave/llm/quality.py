@@ -6,7 +6,8 @@ these responses over all chunks, and their maxima, are combined into one probabi
 start, middle and end of a document all count.
 
 The network is fitted on at most ``per_class`` labelled documents of each class, with up to
-``TRAIN_CHUNKS`` evenly spaced chunks of each; scoring uses every chunk.  A null text counts
+``TRAIN_CHUNKS`` evenly spaced chunks of each; scoring uses every chunk.  Its bias is set for
+the mix of classes among all labels.  A null text counts
 as empty and scores like one chunk of padding.  Without labels of both classes every score is
 that of the only class, or 0 without labels.
 """
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skywave.llm.common import id_and_text, in_fold, labelled_sample, read_corpus
+from skywave.llm.common import id_and_text, in_fold, labelled_sample, mix_shift, read_corpus
 
 CHUNK, OVERLAP = 256, 32      # bytes
 WIDTH, STRIDE = 8, 4          # of a filter
@@ -126,7 +127,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ByteNetw
             yield pd.DataFrame({"label": part["label"], "data": [training_chunks(t).tobytes() for t in part["text"]]})
 
     sample = labelled_sample(docs, labels, per_class).mapInPandas(cut, "label int, data binary").toPandas()
-    return fit([np.frombuffer(d, np.uint8).reshape(-1, CHUNK) for d in sample["data"]], sample["label"].to_numpy(bool))
+    model = fit([np.frombuffer(d, np.uint8).reshape(-1, CHUNK) for d in sample["data"]], sample["label"].to_numpy(bool))
+    model.head[-1] += mix_shift(labels, per_class)
+    return model
 
 
 def score(docs: DataFrame, model: ByteNetwork) -> DataFrame:

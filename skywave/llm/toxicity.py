@@ -6,8 +6,8 @@ places that tell the classes apart best are the model's inputs.  Beside a weight
 input the machine learns a short vector, and the products of these vectors weigh pairs: an
 insult beside the mention of a group can count for more than the two alone.
 
-The model is fitted on at most ``per_class`` labelled documents of each class and has a
-fixed size; scoring runs over whole texts in parallel.  A null or empty text gets the score
+The model is fitted on at most ``per_class`` labelled documents of each class, its bias is
+set for the mix of classes among all labels, and it has a fixed size; scoring runs over whole texts in parallel.  A null or empty text gets the score
 of a document without terms.  Without labels of both classes every score is that of the
 only class, or 0 without labels.
 """
@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skywave.llm.common import id_and_text, in_fold, labelled_sample, read_corpus
+from skywave.llm.common import id_and_text, in_fold, labelled_sample, mix_shift, read_corpus
 
 BUCKETS = 1 << 22
 WORD = re.compile(r"[^\W\d_]+")
@@ -117,7 +117,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> Factoriz
             yield pd.DataFrame({"label": batch["label"], "terms": found})
 
     sample = labelled_sample(docs, labels, per_class).mapInPandas(hashed, "label int, terms array<int>").toPandas()
-    return fit([np.asarray(t, np.int32) for t in sample["terms"]], sample["label"].to_numpy(bool))
+    model = fit([np.asarray(t, np.int32) for t in sample["terms"]], sample["label"].to_numpy(bool))
+    model.bias += mix_shift(labels, per_class)
+    return model
 
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -259,6 +259,16 @@ def test_toxicity_is_learned_and_whole_texts_count(spark, docs):
     assert untrained("anything") < 0.01
 
 
+@pytest.mark.parametrize("operator", [toxicity, quality])
+def test_scores_expect_the_mix_of_all_labels(spark, operator):
+    rows = [(i, sentence(i % 50, 30), int(i % 10 == 0)) for i in range(2000)]  # texts that say nothing of their label
+    rows = [(i, rows[i // 10 % 50][1], y) for i, _, y in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = operator.score(table, operator.train(table, table.select("doc_id", "label"), per_class=100))
+    mean = scores.agg(F.avg({toxicity: "toxicity", quality: "quality"}[operator])).first()[0]
+    assert 0.05 < mean < 0.2
+
+
 def test_quality_is_learned(spark, docs):
     rows, table = labelled(spark, lambda i: re.sub(" ", "$$$ ", sentence(i, 50)).upper())
     model = quality.train(table.where("doc_id < 180"), table.select("doc_id", "label"))
