@@ -5,9 +5,8 @@ every learned filter slides over the bytes, and its highest response stays.  The
 these responses over all chunks, and their maxima, are combined into one probability, so the
 start, middle and end of a document all count.
 
-The network is fitted on at most ``per_class`` labelled documents of each class, with up to
-``TRAIN_CHUNKS`` evenly spaced chunks of each; scoring uses every chunk.  Its bias is set for
-the mix of classes among all labels.  A null text counts
+The network is fitted on at most ``per_class`` labelled documents of each class; fitting and
+scoring use every chunk of a text.  Its bias is set for the mix of classes among all labels.  A null text counts
 as empty and scores like one chunk of padding.  Without labels of both classes every score is
 that of the only class, or 0 without labels.
 """
@@ -25,7 +24,6 @@ from skywave.llm.common import id_and_text, in_fold, labelled_sample, mix_shift,
 
 CHUNK, OVERLAP = 256, 32      # bytes
 WIDTH, STRIDE = 8, 4          # of a filter
-TRAIN_CHUNKS = 4
 BLOCK = 256                   # chunks convolved at a time
 
 
@@ -39,12 +37,6 @@ def chunks(text: str | None) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[::step]
 
 
-def training_chunks(text: str | None) -> np.ndarray:
-    """Up to ``TRAIN_CHUNKS`` evenly spaced chunks of a text."""
-    rows = chunks(text)
-    return rows[np.unique(np.linspace(0, len(rows) - 1, TRAIN_CHUNKS).astype(int))]
-
-
 @dataclass
 class ByteNetwork:
     embedding: np.ndarray  # 256 x dimensions
@@ -63,6 +55,15 @@ class ByteNetwork:
         seen = self.windows(rows)
         return (seen.reshape(-1, seen.shape[-1]) @ self.filters).reshape(len(rows), seen.shape[1], -1)
 
+    def highest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Highest response of each filter in each chunk, and its place."""
+        values, places = [], []
+        for at in range(0, len(rows), BLOCK):
+            found = self.responses(rows[at:at + BLOCK])
+            places.append(found.argmax(1))
+            values.append(np.take_along_axis(found, places[-1][:, None], 1)[:, 0])
+        return np.concatenate(values), np.concatenate(places)
+
     def score(self, text: str | None) -> float:
         """Chance that a text is of good quality."""
         rows, total, most = chunks(text), 0.0, 0.0
@@ -78,7 +79,7 @@ def chance(margin: np.ndarray) -> np.ndarray:
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, dimensions: int = 6, filters: int = 24, steps: int = 500,
         batch: int = 64, rate: float = 0.01) -> ByteNetwork:
-    """Fit by Adam on mini-batches of documents, given as their training chunks.  Only the place of each highest response
+    """Fit by Adam on mini-batches of documents, given as their chunks.  Only the place of each highest response
     passes an error back to its filter and bytes."""
     random = np.random.default_rng(11)
     good = np.asarray(labels, bool)
@@ -96,9 +97,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, dimensions: int = 6, filters
         data = np.concatenate([rows[i] for i in chosen])
         counts = np.array([len(rows[i]) for i in chosen])
         starts, of = np.r_[0, counts.cumsum()[:-1]], np.repeat(np.arange(len(chosen)), counts)
-        found = net.responses(data)
-        place = found.argmax(1)
-        highest = np.maximum(found.max(1) + net.offset, 0)
+        highest, place = net.highest(data)
+        highest = np.maximum(highest + net.offset, 0)
         most = np.maximum.reduceat(highest, starts)
         inputs = np.c_[np.add.reduceat(highest, starts) / counts[:, None], most, np.ones(len(chosen))].astype(np.float32)
         error = ((chance(inputs @ net.head) - good[chosen]) / len(chosen)).astype(np.float32)
@@ -106,12 +106,16 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, dimensions: int = 6, filters
         back = error[of, None] * (net.head[:filters] / counts[of, None]
                                   + net.head[filters:-1] * (highest == most[of]))
         back = np.where(highest > 0, back, 0).astype(np.float32)
-        bytes_at = place[..., None] * STRIDE + np.arange(WIDTH)          # chunks x filters x WIDTH
-        read = data[np.arange(len(data))[:, None, None], bytes_at]
-        seen = net.embedding[read].reshape(len(data), filters, -1)
-        to_filters = np.einsum("cf,cfw->wf", back, seen)
-        to_bytes = np.zeros_like(net.embedding)
-        np.add.at(to_bytes, read.ravel(), (back[..., None] * net.filters.T).reshape(-1, dimensions))
+        to_filters, to_bytes = np.zeros_like(net.filters), np.zeros_like(net.embedding)
+        for at in range(0, len(data), BLOCK):
+            part, slope = data[at:at + BLOCK], back[at:at + BLOCK]
+            bytes_at = place[at:at + BLOCK, :, None] * STRIDE + np.arange(WIDTH)  # chunks x filters x WIDTH
+            read = part[np.arange(len(part))[:, None, None], bytes_at]
+            seen = net.embedding[read].reshape(len(part), filters, -1)
+            to_filters += np.einsum("cf,cfw->wf", slope, seen)
+            errors = (slope[..., None] * net.filters.T).reshape(-1, dimensions)
+            for k in range(dimensions):
+                to_bytes[:, k] += np.bincount(read.ravel(), errors[:, k], 256)
         for p, g, (first, second) in zip(parts, (to_bytes, to_filters, back.sum(0), inputs.T @ error), moments):
             first += 0.1 * (g - first)
             second += 0.001 * (g ** 2 - second)
@@ -121,10 +125,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, dimensions: int = 6, filters
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ByteNetwork:
     """Fit on at most ``per_class`` documents of each class; ``labels`` is (doc_id, label).
-    Only the chunks to fit on come to the driver."""
+    Only the chunks of the sampled texts come to the driver."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            yield pd.DataFrame({"label": part["label"], "data": [training_chunks(t).tobytes() for t in part["text"]]})
+            yield pd.DataFrame({"label": part["label"], "data": [chunks(t).tobytes() for t in part["text"]]})
 
     sample = labelled_sample(docs, labels, per_class).mapInPandas(cut, "label int, data binary").toPandas()
     model = fit([np.frombuffer(d, np.uint8).reshape(-1, CHUNK) for d in sample["data"]], sample["label"].to_numpy(bool))

@@ -276,6 +276,14 @@ def test_quality_is_learned(spark, docs):
     assert quality.score(docs, model).where("quality between 0 and 1").count() == len(TEXTS)
 
 
+def test_quality_learns_faults_anywhere_in_a_text(spark):
+    texts = [sentence(i, 500)[:2600] for i in range(240)]
+    rows = [(i, t[:500] + ("$#QX" * 30 if i % 2 else t[500:620]) + t[620:], i % 2) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.train(table.where("doc_id < 180"), table.select("doc_id", "label"))
+    assert np.mean([(model.score(t) >= 0.5) == bool(y) for _, t, y in rows[180:]]) > 0.95
+
+
 def test_chunks_cover_every_byte():
     for size in (0, 1, 255, 256, 257, 480, 481, 5000):
         data = bytes(random.Random(size).choices(range(97, 123), k=size))
