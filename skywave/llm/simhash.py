@@ -93,8 +93,9 @@ def near_links(prints: DataFrame) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, text_key, print, component_id): the group of near-duplicates of each
-    document, named by the smallest id that links of at most two bits reach."""
+    """(doc_id, text_key, print, root, component_id): the group of near-duplicates of each
+    document.  ``root`` is its smallest fingerprint, and ``component_id`` the smallest id that
+    links of at most two bits reach; only the root tells groups without ids apart."""
     marked = stage(fingerprints(docs, size), "fingerprints")
     distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
     distinct = stage(distinct, "distinct-fingerprints")
@@ -102,14 +103,15 @@ def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     placed = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     placed = stage(placed, "placed-fingerprints")
     names = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = stage(placed.join(names, "root").select("print", "component_id"), "named-fingerprints")
-    return marked.join(groups, "print").select("doc_id", "text_key", "print", "component_id")
+    groups = stage(placed.join(names, "root").select("print", "root", "component_id"), "named-fingerprints")
+    return marked.join(groups, "print").select("doc_id", "text_key", "print", "root", "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The document of smallest id of each group, with all its columns."""
-    groups = near_groups(docs)
-    return one_row_each(docs, groups.where("doc_id <=> component_id").select("doc_id", "text_key"))
+    """One document of each group, with all its columns: that of smallest id, rows without
+    an id last, and of smallest text hash among those."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    return one_row_each(docs, near_groups(docs).groupBy("root").agg(first).select("first.doc_id", "first.text_key"))
 
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,6 +156,13 @@ def test_near_copies_share_the_smallest_id(docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 4, 7, 8, 9, 10, 11, 12, None])
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    other = sentence(40, 80)
+    rows = [(None, BASE), (None, BASE.upper()), (None, BASE.replace(" ", "  ")), (7, other), (7, other.upper()), (9, other)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 7]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_encoder_equals_the_tokenizer(name):
     pick = random.Random(1)
