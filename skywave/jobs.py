@@ -495,6 +495,31 @@ def backfill_daily_temperature_rollup(spark, folder, as_of=None, months=7):
                             as_of or data_now(dx), months=months)
 
 
+def late_collector(*tables: DataFrame) -> str | None:
+    """The collector whose rows are taken for a late delivery: the last one by address."""
+    return max((t.agg(F.max("client_addr")).first()[0] or "" for t in tables), default=None)
+
+
+def refresh_late_buckets(spark, folder):
+    """Fill both rollups without one collector, then deliver its rows and correct the recent
+    buckets that they fall into; return what is stored and which buckets were corrected."""
+    tables = _t(spark, folder, "satellite_metrics"), _t(spark, folder, "dx_metrics")
+    late = F.col("client_addr") == late_collector(*tables)
+    as_of = floor_to(max(map(data_now, tables)), rollups.DAY) + rollups.DAY
+    stored = []
+    for rollup, rows, lowest in zip((rollups.MIN_RANGE, rollups.DAILY_TEMPERATURE), tables, ("min_range", "low_temp_f")):
+        path = _work(spark, rollup.name)
+        rollups.backfill(spark, rows.where(~late), path, rollup, as_of)
+        rollups.log_arrivals(rows.where(late), path, rollup)
+        due = rollups.refresh_touched(spark, rows, path, rollup, as_of)
+        bucket, name = rollup.schema.names[:2]
+        stored.append(rollups.read_rollup(spark, path, rollup).select(
+            F.lit(rollups.rollup_name(rollup)).alias("rollup"), F.col(bucket).alias("bucket_start"),
+            F.col(name).alias("name"), F.col(lowest).cast("decimal(18,6)").alias("lowest"),
+            F.unix_micros(bucket).isin(due).alias("refreshed")))
+    return stored[0].unionByName(stored[1])
+
+
 def late_row_status(spark, folder, as_of=None):
     metrics, dx = _t(spark, folder, "satellite_metrics"), _t(spark, folder, "dx_metrics")
     return rollups.late_row_status(metrics, dx, as_of or data_now(metrics))

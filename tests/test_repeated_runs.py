@@ -108,20 +108,43 @@ def test_tail_starts_where_an_older_store_ends(spark, workdir):
     assert rows(rollups.read_with_tail(spark, metrics, workdir, True)) == rows(min_range_per_hour(metrics))
 
 
-def test_refresh_rewrites_only_its_dates(spark, workdir):
+def test_refresh_rewrites_only_its_months(spark, workdir):
     metrics = read_table(spark, data_dir("sf0.001"), "satellite_metrics")
     as_of = dt.datetime(2024, 6, 15, 10, 30, tzinfo=UTC)
     rollups.backfill(spark, metrics, workdir, rollups.MIN_RANGE, as_of)
 
     def files():
         found = rollups.read_rollup(spark, workdir, rollups.MIN_RANGE).select(
-            F.input_file_name().alias("file"), F.to_date("time_bucket_1h").alias("day")).distinct()
-        return {r.file: r.day for r in found.collect()}
+            F.input_file_name().alias("file"), F.month("time_bucket_1h").alias("month")).distinct()
+        return {r.file: r.month for r in found.collect()}
 
     before = files()
     rollups.refresh(spark, metrics, workdir, rollups.MIN_RANGE, as_of)
-    replaced = {day for file, day in before.items() if file not in files()}
-    assert replaced and min(replaced) >= dt.date(2024, 6, 8)
+    assert {month for file, month in before.items() if file not in files()} == {6}
+
+
+@pytest.mark.parametrize("rollup, table", [(rollups.MIN_RANGE, "satellite_metrics"), (rollups.DAILY_TEMPERATURE, "dx_metrics")])
+def test_correcting_late_buckets_equals_a_full_refresh(spark, workdir, rollup, table):
+    raw = read_table(spark, data_dir("sf0.01"), table)
+    late, as_of = F.col("client_addr") == raw.agg(F.max("client_addr")).first()[0], dt.datetime(2024, 7, 3, 5, tzinfo=UTC)
+    for path in ("corrected", "refreshed"):
+        rollups.backfill(spark, raw.where(~late), f"{workdir}/{path}", rollup, as_of)
+    path = f"{workdir}/corrected"
+    some = raw.where(late & (F.dayofmonth("at_time") != 28))
+    rollups.log_arrivals(some, path, rollup)
+    due = rollups.refresh_touched(spark, raw.where(~late).union(some), path, rollup, as_of)
+    rollups.refresh(spark, raw.where(~late).union(some), f"{workdir}/refreshed", rollup, as_of)
+    want = rows(rollups.read_rollup(spark, f"{workdir}/refreshed", rollup))
+    assert due and rows(rollups.read_rollup(spark, path, rollup)) == want
+    # Nothing is left to do, also after a full refresh; one more row makes one bucket due.
+    assert rollups.refresh_touched(spark, raw, path, rollup, as_of) == []
+    more = raw.where(late & (F.col(rollup.source[0]) == rollup.source[1])
+                     & F.to_date("at_time").between("2024-06-27", "2024-07-01")).limit(1)
+    rollups.log_arrivals(more, path, rollup)
+    assert len(rollups.refresh_touched(spark, raw, path, rollup, as_of)) == 1
+    rollups.log_arrivals(more, path, rollup)
+    rollups.refresh(spark, raw, path, rollup, as_of)
+    assert rollups.refresh_touched(spark, raw, path, rollup, as_of) == []
 
 
 def test_compaction_leaves_compacted_dates_alone(spark, workdir):
