@@ -22,6 +22,7 @@ from skywave.operators import (cities, contacts, ingest, pass_times, passes, pol
 from skywave.operators.ordering import shuffle_rows as _shuffle, sort_by_random_key as _random_key
 from skywave.plans import ingest as batch_ingest
 from skywave.plans import rollups, storage, upkeep, views
+from skywave.plans.store import Store
 from skywave.session import fresh_subdir, shared_dir, use_utc
 from skywave.sources.captures import scan_capture_lines as _scan_lines
 from skywave.sources.tables import read_table
@@ -302,7 +303,23 @@ def capture_batch_ingest(spark, folder, root=None):
     root = root or _work(spark, "ingest")
     caps = _t(spark, folder, "captures")
     batch_ingest.capture_batch_ingest(spark, caps, root)
-    return batch_ingest.read_ledger(spark, root).select(*batch_ingest.REPORT.names)
+    return batch_ingest.read_ledger(spark, root)
+
+
+def ingest_between_compactions(spark, folder, root=None):
+    """Ingest all collectors but one and compact, then do the same with that one's captures; report
+    every date of each table: its rows, those of the late collector, and its compactions."""
+    caps = _t(spark, folder, "captures")
+    late = F.col("client_addr") == late_collector(caps)
+    store = batch_ingest.ingest_store(spark, root or _work(spark, "ingest"))
+    rows = []
+    for delivery in (caps.where(~late), caps.where(late)):
+        batch_ingest.capture_batch_ingest(spark, delivery, store.root)
+        store.compact_older_than(midnight_after(caps))
+        rows.append({(name, day): found for name in batch_ingest.TABLE_NAMES for day, found in store.dates(name).items()})
+    before, after = rows
+    report = [(*key, n, n - before.get(key, (0, 0))[0], compactions) for key, (n, compactions) in after.items()]
+    return spark.createDataFrame(report, "table_name string, at_date date, n long, late_n long, compactions long")
 
 
 def capture_stream_ingest(spark, folder, root=None):
@@ -342,6 +359,11 @@ def daily_temperature_from_captures(spark, folder, as_of=None, months=7):
 
 # --- envelope, other series -----------------------------------------------------
 
+def midnight_after(*tables: DataFrame) -> dt.datetime:
+    """The first UTC midnight after the newest row of the tables."""
+    return floor_to(max(map(data_now, tables)), rollups.DAY) + rollups.DAY
+
+
 def _series(spark, folder):
     return {name: _t(spark, folder, name) for name in schemas.TIME_SERIES}
 
@@ -428,15 +450,11 @@ def compact_segments(spark, folder, path=None):
 
 
 def compact_older_than(spark, folder, as_of=None, age=dt.timedelta(days=7)):
-    work = _work(spark, "compact")
-    paths = {}
-    newest = None
-    for name, df in _series(spark, folder).items():
-        paths[name] = f"{work}/{name}"
-        storage.write_time_series(df, paths[name])
-        now = data_now(df)
-        newest = now if newest is None or now > newest else newest
-    return storage.compact_older_than(spark, paths, as_of or newest, age)
+    """Store all series, then compact their aged dates."""
+    series = _series(spark, folder)
+    store = Store(spark, _work(spark, "compact"))
+    store.deliver("landed", series)
+    return store.compact_older_than(as_of or max(map(data_now, series.values())), age)
 
 
 def reset_table(spark, folder, name="satellite_metrics", table=None):
@@ -505,7 +523,7 @@ def refresh_late_buckets(spark, folder):
     buckets that they fall into; return what is stored and which buckets were corrected."""
     tables = _t(spark, folder, "satellite_metrics"), _t(spark, folder, "dx_metrics")
     late = F.col("client_addr") == late_collector(*tables)
-    as_of = floor_to(max(map(data_now, tables)), rollups.DAY) + rollups.DAY
+    as_of = midnight_after(*tables)
     stored = []
     for rollup, rows, lowest in zip((rollups.MIN_RANGE, rollups.DAILY_TEMPERATURE), tables, ("min_range", "low_temp_f")):
         path = _work(spark, rollup.name)
@@ -536,14 +554,13 @@ def read_rollup_with_tail(spark, folder, as_of=None, include_tail=False):
 def run_upkeep_policies(spark, folder, runs=3):
     """Store all series, then run the upkeep at ``runs`` midnights in a row, the last one
     being the first after the newest row."""
-    root, newest = _work(spark, "upkeep"), []
-    for name, df in _series(spark, folder).items():
-        storage.write_time_series(df, f"{root}/{name}")
-        newest.append(data_now(df))
-    last = floor_to(max(newest), rollups.DAY) + rollups.DAY
+    series = _series(spark, folder)
+    store = Store(spark, _work(spark, "upkeep"))
+    store.deliver("landed", series)
+    last = midnight_after(*series.values())
     for back in reversed(range(runs)):
-        upkeep.run_upkeep(spark, root, last - back * rollups.DAY)
-    return upkeep.upkeep_log(spark, root)
+        upkeep.run_upkeep(store, last - back * rollups.DAY)
+    return upkeep.upkeep_log(store)
 
 
 # --- streaming ------------------------------------------------------------------

@@ -4,16 +4,14 @@ Every series is stored as Parquet partitioned by ``at_date`` (the UTC date of
 ``at_time``), so a time-range read names both an ``at_date`` and an ``at_time``
 bound: the first prunes folders, the second reaches the Parquet reader.
 
-Compaction rewrites chosen date partitions grouped by the segment key and
-newest first within each key, zstd-compressed, and replaces exactly those
-partitions.  A log beside the table (``<path>-compacted``) keeps later runs from
-rewriting dates without new rows.  Only one writer per table is assumed.
+Compaction rewrites date partitions grouped by the segment key and newest first within each
+key, zstd-compressed.  Tables that get deliveries and are compacted again and again belong
+in a ``plans.store``, which uses the same files.  Only one writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,6 @@ from pyspark.sql.types import StructType
 from skywave import schemas
 from skywave.functions.clock import at_date, ts_lit, utc
 from skywave.operators.quality import guard_envelope
-from skywave.session import list_committed
 
 # Rows per output file; keeps files large enough to scan well and small enough to split.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -103,41 +100,27 @@ def segment_layout(df: DataFrame, segment_key: str) -> DataFrame:
     Range partitioning on the pair splits a hot date across tasks by segment;
     a single hot segment is split by the sampler's bounds on ``at_time`` and ``seq``.
     """
-    order = [F.col("at_date"), F.col(segment_key).asc_nulls_last(), F.col("at_time").desc(), F.col("seq")]
+    newest_first = [F.col("at_time").desc()] if "at_time" in df.columns else []
+    order = [F.col("at_date"), F.col(segment_key).asc_nulls_last(), *newest_first,
+             *(F.col(c) for c in df.columns if c == "seq")]
     return df.repartitionByRange(write_tasks(df), *order).sortWithinPartitions(*order)
 
 
-def compact_partitions(spark: SparkSession, path: str, name: str,
-                       dates: list[dt.date] | None = None) -> None:
-    """Rewrite the given date partitions (all when None) in segment order.
-
-    The rows are written once, straight over their own partitions: Spark keeps the new
-    files aside until all are complete and only then replaces the old ones.
-    """
-    _, segment_key = schemas.TIME_SERIES[name]
-    stored = read_series(spark, path, name)
-    if dates is not None:
-        if not dates:
-            return
-        stored = stored.where(F.col("at_date").isin(dates))
-    (segment_layout(stored, segment_key).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+def write_folder(df: DataFrame, path: str) -> None:
+    """Write rows as they are laid out, replacing exactly the dates that they have."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("at_date").parquet(path))
 
 
-def compaction_log(spark: SparkSession, path: str) -> DataFrame:
-    """Rows that each date of the series at ``path`` had when it was last compacted."""
-    schema = "at_date date, n long"
-    if not list_committed(spark, f"{path}-compacted", "run="):
-        return spark.createDataFrame([], schema)
-    runs = spark.read.schema(schema + ", run long").parquet(f"{path}-compacted")
-    return runs.groupBy("at_date").agg(F.max_by("n", "run").alias("n"))
-
-
 def compact_segments(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Compact every partition of a stored series and return the rewritten table."""
-    compact_partitions(spark, path, name)
+    """Rewrite every date of a stored series in segment order and return the table.
+
+    The rows are written once, straight over their own partitions: Spark keeps the new
+    files aside until all are complete and only then replaces the old ones.
+    """
+    _, segment_key = schemas.TIME_SERIES[name]
+    write_folder(segment_layout(read_series(spark, path, name), segment_key), path)
     return read_series(spark, path, name)
 
 
@@ -146,40 +129,6 @@ def last_aged_date(as_of, age: dt.timedelta) -> dt.date:
     return (utc(as_of) - age - dt.timedelta(days=1)).date()
 
 
-def compact_due(spark: SparkSession, path: str, name: str, as_of,
-                age: dt.timedelta = dt.timedelta(days=7)) -> dict[dt.date, int]:
-    """Compact the aged dates of one series that have new rows since they were last
-    compacted; return those dates with their row counts."""
-    counts = partition_counts(spark, path, name).where(F.col("at_date") <= F.lit(last_aged_date(as_of, age)))
-    # The list of dates is bounded by the calendar, not by the data volume.
-    due = counts.join(compaction_log(spark, path), ["at_date", "n"], "left_anti").collect()
-    compact_partitions(spark, path, name, [r.at_date for r in due])
-    if due:
-        (spark.createDataFrame(due, counts.schema).coalesce(1)
-         .write.parquet(f"{path}-compacted/run={time.time_ns()}"))
-    return {r.at_date: r.n for r in due}
-
-
-def compact_older_than(spark: SparkSession, paths: dict[str, str], as_of,
-                       age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
-    """Compact, per series, the dates whose end (next midnight) is at or before
-    ``as_of - age``; report (table_name, at_date, compacted, n) for every date.
-
-    A date is rewritten once, and again only when rows have been added since.
-    """
-    last_date = last_aged_date(as_of, age)
-    reports = []
-    for name, path in paths.items():
-        compact_due(spark, path, name, as_of, age)
-        reports.append(partition_counts(spark, path, name).select(
-            F.lit(name).alias("table_name"), "at_date",
-            (F.col("at_date") <= F.lit(last_date)).alias("compacted"), "n"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def reset_table(spark: SparkSession, name: str, schema: StructType,
                 dependents: list[str] | None = None) -> DataFrame:
     """Drop a table (and the listed dependents) if present and recreate it empty.

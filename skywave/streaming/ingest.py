@@ -1,10 +1,8 @@
 """Captures consumed as a stream into the four parsed tables.
 
-Each micro-batch goes through the batch ingest with the micro-batch id as its
-batch id.  Tables are partitioned by (``at_date``, ``ingest_batch``) and written
-with a dynamic partition overwrite, so when Spark replays a batch after a
-failure (``foreachBatch`` is at-least-once) the replay replaces that batch's
-partitions and no capture is counted twice.  The checkpoint records which
+Each micro-batch goes through the batch ingest with the micro-batch id as its batch id.  When
+Spark replays a batch after a failure (``foreachBatch`` is at-least-once), the store knows
+whether it holds that batch, and no capture is counted twice.  The checkpoint records which
 files each batch read, so a restart resumes after the last committed batch.
 """
 
@@ -12,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from skywave.plans.ingest import REPORT, ingest_batch, read_ledger
+from skywave.plans.ingest import ingest_batch, read_ledger
 from skywave.streaming.rollups import read_stream
 
 
@@ -33,7 +30,7 @@ def run_capture_stream(spark: SparkSession, source: str, root: str, checkpoint:
 
 def stream_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-capture counts of everything the stream has ingested."""
-    return read_ledger(spark, root).select(*REPORT.names)
+    return read_ledger(spark, root)
 
 
 __all__ = ["run_capture_stream", "stream_report"]

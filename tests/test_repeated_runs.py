@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from skywave import jobs, schemas
 from skywave.operators import targets
 from skywave.operators.ranges import min_range_per_hour
-from skywave.plans import ingest, rollups, storage
+from skywave.plans import ingest, rollups, storage, store, upkeep
+from skywave.plans.store import Store
 from skywave.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.fixtures import captures_df
@@ -52,10 +53,10 @@ def test_rows_of_an_interrupted_ingest_stay_unread(spark, workdir, monkeypatch):
     captures = captures_df(spark)
 
     def stop(*_):
-        raise RuntimeError("stopped before the ledger")
+        raise RuntimeError("stopped before the manifest")
 
     with monkeypatch.context() as patch:
-        patch.setattr(ingest, "ingest_report", stop)
+        patch.setattr(Store, "_commit", stop)
         with pytest.raises(RuntimeError):
             ingest.capture_batch_ingest(spark, captures.where("capture_id < 3"), workdir)
     ingest.capture_batch_ingest(spark, captures, workdir)
@@ -69,7 +70,7 @@ def test_a_ledger_that_cannot_be_read_stops_the_ingest(spark, workdir, monkeypat
     def broken(*_):
         raise OSError("store not reachable")
 
-    monkeypatch.setattr(ingest, "list_committed", broken)
+    monkeypatch.setattr(store, "list_committed", broken)
     with pytest.raises(OSError):
         ingest.capture_batch_ingest(spark, captures_df(spark), workdir)
 
@@ -149,19 +150,57 @@ def test_correcting_late_buckets_equals_a_full_refresh(spark, workdir, rollup, t
 
 def test_compaction_leaves_compacted_dates_alone(spark, workdir):
     dx = read_table(spark, data_dir("sf0.001"), "dx_metrics")
-    path, as_of = f"{workdir}/dx", dt.datetime(2024, 3, 1, tzinfo=UTC)
-    storage.write_time_series(dx, path)
+    kept, as_of = Store(spark, workdir), dt.datetime(2024, 3, 1, tzinfo=UTC)
+    assert kept.deliver("first", {"dx_metrics": dx})
 
     def files():
-        return set(storage.read_series(spark, path, "dx_metrics").inputFiles())
+        return set(kept.read("dx_metrics").inputFiles())
 
-    report = rows(storage.compact_older_than(spark, {"dx_metrics": path}, as_of))
+    report = rows(kept.compact_older_than(as_of))
     once = files()
-    assert rows(storage.compact_older_than(spark, {"dx_metrics": path}, as_of)) == report
+    assert rows(kept.compact_older_than(as_of)) == report
     assert files() == once
-    storage.write_time_series(dx.where("at_time < '2024-01-10'").limit(1), path)
-    storage.compact_older_than(spark, {"dx_metrics": path}, as_of)
+    kept.deliver("second", {"dx_metrics": dx.where("at_time < '2024-01-10'").limit(1)})
+    kept.compact_older_than(as_of)
     assert len(once - files()) >= 1 and len(once & files()) > len(once) / 2
+    assert not kept.deliver("second", {"dx_metrics": dx}), "a stored delivery is known after its compaction"
+    assert kept.read("dx_metrics").count() == dx.count() + 1
+    replaced = [folder for folder in kept.replaced_folders("dx_metrics") if "batch=second" in folder]
+    assert len(replaced) == 1 and not any(folder in file for folder in replaced for file in files())
+
+
+def test_ingest_and_upkeep_in_turn_store_every_row_once(spark, workdir):
+    captures = read_table(spark, data_dir("sf0.001"), "captures")
+    kept, days = ingest.ingest_store(spark, workdir), [dt.datetime(2024, m, 1, tzinfo=UTC) for m in (6, 12)]
+    for day, part in zip(days, (captures.where("capture_id % 3 > 0"), captures)):
+        ingest.capture_batch_ingest(spark, part, workdir)
+        upkeep.run_upkeep(kept, day)
+    parsed = ingest.parsed_tables(ingest.capture_lines(captures))
+    for name in (*ingest.TABLE_NAMES, "livespot_rejects"):
+        columns = ingest.TABLES[name][0].names
+        assert rows(kept.read(name).select(*columns)) == rows(parsed[name].select(*columns)), name
+    assert ingest.read_ledger(spark, workdir).count() == captures.count()
+    assert all(compactions for _, compactions in kept.dates("dx_metrics").values())
+    one = kept.read("dx_metrics", dt.datetime(2024, 5, 1, tzinfo=UTC), dt.datetime(2024, 5, 2, 6, tzinfo=UTC))
+    assert len(one.inputFiles()) <= 2
+
+
+def test_readers_see_a_date_before_or_after_its_compaction(spark, workdir, monkeypatch):
+    dx = read_table(spark, data_dir("sf0.001"), "dx_metrics")
+    kept = Store(spark, workdir)
+    kept.deliver("first", {"dx_metrics": dx})
+    before, want = kept.read("dx_metrics"), rows(dx)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the manifest")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            kept.compact_due("dx_metrics", "2025-01-01")
+    assert rows(kept.read("dx_metrics").drop("at_date")) == want
+    kept.compact_due("dx_metrics", "2025-01-01")
+    assert rows(before.drop("at_date")) == want == rows(kept.read("dx_metrics").drop("at_date"))
 
 
 def test_compacted_files_of_a_date_follow_each_other(spark, workdir):

@@ -12,6 +12,7 @@ from skywave import schemas
 from skywave.operators import quality
 from skywave.operators.ranges import min_range_per_hour
 from skywave.plans import rollups, storage
+from skywave.plans.store import Store
 from skywave.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -48,11 +49,10 @@ def test_compaction_keeps_rows_and_orders_segments(spark, workdir):
 
 def test_compact_older_than_marks_only_old_dates(spark, workdir):
     dx = read_table(spark, data_dir("sf0.001"), "dx_metrics")
-    path = f"{workdir}/dx"
-    storage.write_time_series(dx, path)
+    store = Store(spark, workdir)
+    store.deliver("first", {"dx_metrics": dx})
     as_of = dt.datetime(2024, 1, 20, 10, 30, tzinfo=UTC)
-    report = {r.at_date: r for r in storage.compact_older_than(
-        spark, {"dx_metrics": path}, as_of).collect()}
+    report = {r.at_date: r for r in store.compact_older_than(as_of).collect()}
     assert all(r.compacted == (d <= dt.date(2024, 1, 12)) for d, r in report.items())
     assert any(r.compacted for r in report.values())
     assert sum(r.n for r in report.values()) == dx.count()
