@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from skywave import schemas
 from skywave.functions.clock import floor_to, minute_12h_text
-from skywave.operators import (cities, contacts, ingest, pass_times, passes, polls, quality, ranges,
-                               spots, targets, temperature, weather)
+from skywave.operators import (cities, climate, contacts, ingest, pass_times, passes, polls, quality, ranges,
+                               spots, stations, targets, temperature, weather)
 from skywave.operators.ordering import shuffle_rows as _shuffle, sort_by_random_key as _random_key
 from skywave.plans import ingest as batch_ingest
 from skywave.plans import rollups, storage, upkeep, views
@@ -26,6 +26,7 @@ from skywave.plans.store import Store
 from skywave.session import fresh_subdir, shared_dir, use_utc
 from skywave.sources.captures import scan_capture_lines as _scan_lines
 from skywave.sources.tables import read_table
+from skywave.streaming import activations
 from skywave.streaming import ingest as stream_ingest
 from skywave.streaming import rollups as stream_rollups
 
@@ -121,6 +122,21 @@ def city_temperature_hourly(spark, folder):
     return temperature.city_temperature_hourly(_t(spark, folder, "dx_metrics"))
 
 
+def monthly_city_temperature(spark, folder, path=None):
+    """Store the daily summaries of all readings, then build the months from them."""
+    path = path or _work(spark, "daily-summaries")
+    climate.store_daily_summaries(_t(spark, folder, "dx_metrics"), path)
+    return climate.monthly_city_temperature(spark, path)
+
+
+def stray_temperature_readings(spark, folder):
+    return climate.stray_temperature_readings(_t(spark, folder, "dx_metrics"))
+
+
+def daily_temperature_cycle(spark, folder):
+    return climate.daily_temperature_cycle(_t(spark, folder, "dx_metrics"))
+
+
 def city_weather_daily(spark, folder):
     return weather.city_weather_daily(_t(spark, folder, "dx_metrics"))
 
@@ -178,6 +194,10 @@ def pass_calendar(spark, folder):
     return pass_times.pass_calendar(_t(spark, folder, "satellite_pass_predictions"))
 
 
+def one_antenna_schedule(spark, folder):
+    return pass_times.one_antenna_schedule(_t(spark, folder, "satellite_pass_predictions"))
+
+
 def closest_range_per_pass(spark, folder):
     return pass_times.closest_range_per_pass(_t(spark, folder, "satellite_pass_predictions"),
                                              _t(spark, folder, "satellite_metrics"))
@@ -410,6 +430,33 @@ def spot_activations(spark, folder, max_age=dt.timedelta(hours=24)):
     return contacts.spot_activations(_t(spark, folder, "livespots"), _t(spark, folder, "ontheair"), max_age)
 
 
+def station_sessions(spark, folder, gap=dt.timedelta(minutes=30)):
+    return stations.station_sessions(_t(spark, folder, "livespots"), gap)
+
+
+def stations_per_month(spark, folder, path=None):
+    """Store the hourly sketches of all spots, then build the months from them."""
+    path = path or _work(spark, "hourly-stations")
+    stations.store_hourly_stations(_t(spark, folder, "livespots"), path)
+    return stations.stations_per_month(spark, path)
+
+
+def station_hops(spark, folder, start=None):
+    """Hops from ``start``, by default the station with the most spots."""
+    spots_ = _t(spark, folder, "livespots")
+    return stations.station_hops(spots_, stations.busiest_station(spots_) if start is None else start, shared_dir(spark))
+
+
+def unheard_activations(spark, folder, wait=dt.timedelta(minutes=30)):
+    """Both tables as streams, each run twice on one checkpoint (a restart), then the reports that
+    nobody confirmed."""
+    root = _work(spark, "activations")
+    for _ in range(2):
+        for name in ("ontheair", "livespots"):
+            activations.run_stream(spark, name, stream_rollups.stream_path(folder, name), root, wait).awaitTermination()
+    return activations.unheard(spark, root, wait)
+
+
 def reciprocal_paths(spark, folder):
     return contacts.reciprocal_paths(_t(spark, folder, "livespots"))
 

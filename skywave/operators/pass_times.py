@@ -7,6 +7,9 @@ pass lasts less than a day and both ends fall on whole minutes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +50,33 @@ def pass_calendar(passes: DataFrame) -> DataFrame:
             .drop("pass"))
 
 
+def one_antenna_schedule(passes: DataFrame) -> DataFrame:
+    """The most whole passes that one antenna can follow, each rising after the last one set.
+
+    Always taking the pass that sets first leaves the most time for others.  Of passes that set
+    in the same minute only the one that rises last can be of use, then the first by name; so
+    the ordered walk, which can't be split, sees at most one row for each minute of the time
+    covered, whatever the number of satellites and predictions.
+    """
+    best = F.max(F.struct("rise_at", F.col("sat_name"))).alias("latest")
+    calendar = pass_calendar(passes)
+    rises = calendar.groupBy("set_at", "rise_at").agg(F.min("sat_name").alias("sat_name"))
+    minutes = rises.groupBy("set_at").agg(best).select("latest.rise_at", "set_at", "latest.sat_name")
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free = None
+        for batch in batches:
+            taken = []
+            for place, (rise, fall) in enumerate(zip(batch["rise_at"].cast(pa.int64()).to_pylist(),
+                                                     batch["set_at"].cast(pa.int64()).to_pylist())):
+                if free is None or rise > free:
+                    taken.append(place)
+                    free = fall
+            yield batch.take(pa.array(taken, pa.int64()))
+
+    return minutes.repartition(1).sortWithinPartitions("set_at").mapInArrow(follow, minutes.schema)
+
+
 def _hour(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / MICROS_PER_HOUR)
 

@@ -100,7 +100,7 @@ def time_weight_parts(readings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SE
         F.max(F.when(F.col("_last_slice"), F.col("lv"))).alias("lv"))
 
 
-def _tenths(c: Column) -> Column:
+def tenths(c: Column) -> Column:
     """Integer tenths as decimal(4,1)."""
     return (c.cast("decimal(20,0)") / F.lit(10)).cast(TEMPERATURE_TYPE)
 
@@ -112,12 +112,12 @@ def daily_stats(readings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS)
     return p.select(
         "time_bucket_1d", "d_city",
         F.col("n").cast("long").alias("count_d"),
-        _tenths(round_half_away_div(F.col("s"), F.col("n"))).alias("avg_temp_f"),
-        _tenths(round_half_away_div(F.col("area"), span * 2)).alias("twa_temp"),
-        _tenths(F.col("lo")).alias("low_temp_f"),
-        _tenths(F.col("hi")).alias("high_temp_f"),
-        _tenths(F.col("fv")).alias("first_temp_f"),
-        _tenths(F.col("lv")).alias("last_temp_f"))
+        tenths(round_half_away_div(F.col("s"), F.col("n"))).alias("avg_temp_f"),
+        tenths(round_half_away_div(F.col("area"), span * 2)).alias("twa_temp"),
+        tenths(F.col("lo")).alias("low_temp_f"),
+        tenths(F.col("hi")).alias("high_temp_f"),
+        tenths(F.col("fv")).alias("first_temp_f"),
+        tenths(F.col("lv")).alias("last_temp_f"))
 
 
 def daily_city_temperature(dx: DataFrame, as_of, months: int = 7,
@@ -139,7 +139,7 @@ def time_weight_summary(dx: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECOND
         .cast("decimal(38,6)").alias("area2"),
         (span.cast("decimal(18,0)") * F.lit(0.000001).cast("decimal(6,6)"))
         .cast("decimal(18,6)").alias("span_s"),
-        _tenths(round_half_away_div(F.col("area"), span * 2)).alias("twa_temp"))
+        tenths(round_half_away_div(F.col("area"), span * 2)).alias("twa_temp"))
 
 
 def approx_median_temperature(dx: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -151,7 +151,7 @@ def approx_median_temperature(dx: DataFrame, accuracy: int = 10000) -> DataFrame
     r = fahrenheit_readings(dx, None, None)
     return r.groupBy("time_bucket_1d", "d_city").agg(
         F.count(F.lit(1)).alias("n"),
-        _tenths(F.percentile_approx("v10", 0.5, accuracy)).alias("median_f"))
+        tenths(F.percentile_approx("v10", 0.5, accuracy)).alias("median_f"))
 
 
 def city_temperature_hourly(dx: DataFrame) -> DataFrame:
