@@ -12,6 +12,7 @@ spans.  Everything runs as Spark expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.column import Column
@@ -33,24 +34,78 @@ LEAST_RATIO = 0.5
 SPAN = "struct<start:bigint,place:int,end:bigint,kind:string,value:string>"
 
 
+def named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column], first: int) -> Column:
+    """Running sums, or the like, of an array of longs: each value merged with all before it.
+
+    A fold copies its result at each step.  The array is therefore cut into about as many blocks
+    as each has values, which keeps long arrays affordable.
+    """
+    start = F.lit(first).cast("bigint")
+
+    def scan(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<bigint>"), lambda done, x: F.concat(done, F.array(
+            merge(F.coalesce(F.try_element_at(done, F.lit(-1)), start), x))))
+
+    def cut(v: Column, width: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / width).cast("int")),
+                           lambda b: F.slice(v, b * width + 1, width))
+
+    def joined(parts: Column) -> Column:
+        ends = F.concat(F.array(start), scan(F.transform(parts, lambda p: F.element_at(p, -1))))
+        return F.flatten(F.zip_with(parts, F.slice(ends, F.lit(1), F.size(parts)),
+                                    lambda own, before: F.transform(own, lambda x: merge(before, x))))
+
+    def whole(v: Column) -> Column:
+        blocks = named(F.ceil(F.sqrt(F.size(v))).cast("int"), lambda width: cut(v, width))
+        return F.when(F.size(v) == 0, v).otherwise(named(F.transform(blocks, scan), joined))
+
+    return named(values, whole)
+
+
 def pattern_spans(text: Column, kind: str, place: int, pattern: str, least: int) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` whose value has ``least``
     characters.  Each match is read with the gap before it, from the end of the last
-    one on, so a running sum of lengths gives its offset in one pass."""
+    one on, so running sums of lengths give the offsets."""
     stepwise = F.lit(rf"(?s)\G(.*?)({pattern})")
     found = F.arrays_zip(*(F.regexp_extract_all(text, stepwise, F.lit(g)).alias(n)
                            for g, n in ((1, "gap"), (2, "hit"), (3, "value"))))
-    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(done: Column, m: Column) -> Column:
-        start = done["at"] + F.char_length(m["gap"])
-        end = start + F.char_length(m["hit"])
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
+    def span(m: Column, end: Column) -> Column:
+        return F.struct((end - F.char_length(m["hit"])).alias("start"), F.lit(place).alias("place"), end.alias("end"),
                         F.lit(kind).alias("kind"), m["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.char_length(m["value"]) >= least, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, none, step, lambda done: done["spans"])).otherwise(none["spans"])
+    def spans(matches: Column) -> Column:
+        lengths = F.transform(matches, lambda m: (F.char_length(m["gap"]) + F.char_length(m["hit"])).cast("bigint"))
+        return F.filter(F.zip_with(matches, running(lengths, lambda a, b: a + b, 0), span),
+                        lambda s: F.char_length(s["value"]) >= least)
+
+    return F.when(text.rlike(pattern), named(found, spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def free_tokens(tokens: Column, base: Column) -> Column:
+    """The tokens that touch no base span.
+
+    In the order of starts, a token touches one before it that ends behind the token's start, or
+    one after it that starts before the token's end.
+    """
+    def free(spans: Column) -> Column:
+        own = len(BASE)
+        ends = F.transform(spans, lambda s: F.when(s["place"] < own, s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: -F.when(s["place"] < own, s["start"]).otherwise(1 << 40))
+        larger = lambda a, b: F.greatest(a, b)
+        around = F.arrays_zip(spans.alias("span"), running(ends, larger, 0).alias("end"),
+                              F.reverse(running(starts, larger, -(1 << 40))).alias("start"))
+        kept = F.filter(around, lambda a: (a["span"]["place"] == own) & (a["end"] <= a["span"]["start"])
+                        & (-a["start"] >= a["span"]["end"]))
+        return F.transform(kept, lambda a: a["span"])
+
+    return F.when((F.size(tokens) == 0) | (F.size(base) == 0), tokens).otherwise(
+        named(F.array_sort(F.concat(base, tokens)), free))
 
 
 def base_and_tokens(docs: DataFrame) -> DataFrame:
@@ -59,9 +114,9 @@ def base_and_tokens(docs: DataFrame) -> DataFrame:
     base = F.concat(*(pattern_spans(text, kind, place, pattern, least)
                       for place, (kind, pattern, least) in enumerate(BASE)))
     tokens = pattern_spans(text, RANDOM, len(BASE), TOKEN, 20)
-    found = id_and_text(docs).select("doc_id", F.array_sort(base).alias("base"), tokens.alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return found.withColumn("tokens", free)
+    found = F.struct(F.array_sort(base).alias("base"), tokens.alias("tokens"))
+    both = named(found, lambda f: F.struct(f["base"].alias("base"), free_tokens(f["tokens"], f["base"]).alias("tokens")))
+    return id_and_text(docs).select("doc_id", both.alias("found")).select("doc_id", "found.*")
 
 
 def training_tokens(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -76,11 +131,13 @@ def training_tokens(docs: DataFrame, found: DataFrame) -> DataFrame:
 def pair_codes(token: Column) -> Column:
     """Codes of the adjacent character pairs of a token; characters outside the
     alphabet share one place."""
-    def place(i: Column) -> Column:
-        return F.call_function("locate", F.substring(token, i, F.lit(1)), F.lit(ALPHABET))
+    places = F.transform(F.split(token, ""), lambda c: F.call_function("locate", c, F.lit(ALPHABET)))
+
+    def pairs(p: Column) -> Column:
+        rest = F.greatest(F.size(p) - 1, F.lit(0))
+        return F.zip_with(F.slice(p, F.lit(1), rest), F.slice(p, F.lit(2), rest), lambda a, b: a * (len(ALPHABET) + 1) + b)
 
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length(token) - 1, F.lit(1)))
-    return F.transform(starts, lambda i: place(i) * (len(ALPHABET) + 1) + place(i + 1))
+    return named(places, pairs)
 
 
 def pair_ratios(samples: DataFrame) -> list[float]:
