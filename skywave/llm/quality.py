@@ -136,13 +136,13 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ByteNetw
     return model
 
 
-def score(docs: DataFrame, model: ByteNetwork) -> DataFrame:
-    """``docs`` with a column ``quality``, from 0 to 1."""
+def score(docs: DataFrame, model: ByteNetwork, name: str = "quality") -> DataFrame:
+    """``docs`` with their quality, from 0 to 1, in column ``name``."""
     @F.pandas_udf("double")
     def good(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("quality", good(docs["text"]))
+    return docs.withColumn(name, good(docs["text"]))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

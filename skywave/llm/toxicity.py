@@ -24,6 +24,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.column import Column
 
 from skywave.llm.common import id_and_text, in_fold, labelled_sample, mix_shift, read_corpus
 
@@ -122,15 +123,20 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> Factoriz
     return model
 
 
-def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``docs`` with a column ``toxicity``, from 0 to 1."""
+def toxicity_of(text: Column, model: FactorizationMachine) -> Column:
+    """How likely a text is toxic, from 0 to 1."""
     @F.pandas_udf("double")
     def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         score_one = model.scorer()
         for texts in batches:
             yield pd.Series([score_one(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", chance(docs["text"]))
+    return chance(text)
+
+
+def score(docs: DataFrame, model: FactorizationMachine, name: str = "toxicity") -> DataFrame:
+    """``docs`` with their toxicity in column ``name``."""
+    return docs.withColumn(name, toxicity_of(docs["text"], model))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -141,7 +147,7 @@ def training_labels(labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that score below ``least``, with their own columns."""
     model = train(docs, training_labels(labels))
-    return score(docs, model).where(F.col("toxicity") < least).select(*docs.columns)
+    return docs.where(toxicity_of(docs["text"], model) < least)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,24 @@ def test_a_second_batch_only_adds_unseen_texts(spark, docs):
     assert exact_dedup.drop_exact_copies(docs).columns == docs.columns
 
 
+def test_a_reopened_index_keeps_its_buckets(spark, docs):
+    index = exact_dedup.new_index(spark, expected=80_000_000)
+    assert index.buckets == 20
+    many = spark.range(2000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert exact_dedup.add_batch(many, index).where("kept").count() == 2000
+    again = exact_dedup.DigestIndex(spark, index.path.removesuffix("/digests"))
+    assert again.buckets == 20 and exact_dedup.add_batch(many, again).where("kept").count() == 0
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("digest_index")]
+
+
+def test_a_repeated_batch_keeps_the_same_rows(spark, docs):
+    index = exact_dedup.new_index(spark)
+    exact_dedup.add_batch(docs.limit(3), index, "monday").collect()
+    first = sorted(map(str, exact_dedup.add_batch(docs, index, "tuesday").collect()))
+    again = sorted(map(str, exact_dedup.add_batch(docs.repartition(3), index, "tuesday").collect()))
+    assert first == again and any("kept=True" in row for row in again)
+
+
 def test_shards_are_contiguous_and_balanced(spark, docs):
     many = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 37).cast("int")).alias("text"))
     got = sorted(sharding.balanced_shards(many, 8).collect())
@@ -111,6 +129,21 @@ def test_secret_spans_equal_pattern_search(spark):
     assert [s.value for s in got[6].spans] == [key] and not got[7].spans
 
 
+def test_long_texts_are_scanned_whole(spark):
+    pick = random.Random(2)
+    made_up = ["".join(pick.choices("abcdef0123456789XYZ", k=pick.choice([8, 24, 30]))) for _ in range(20_000)]
+    text = " ".join(("token=" if pick.random() < 0.3 else "") + value for value in made_up)
+    got = secret_scan.base_and_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    base = [m.span() for m in re.finditer(secret_scan.BASE[0][1], text) if len(m[1]) >= 6]
+    base += [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
+    assert sorted((s.start, s.end) for s in got.base) == sorted(base)
+    taken = np.zeros(len(text), bool)
+    for start, end in base:
+        taken[start:end] = True
+    free = [m.span() for m in re.finditer("[A-Za-z0-9+/_=-]{20,}", text) if not taken[m.start():m.end()].any()]
+    assert [(s.start, s.end) for s in got.tokens] == free and len(free) > 5000
+
+
 def test_unknown_secrets_are_found_at_any_collection_size(spark):
     pick = random.Random(8)
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
