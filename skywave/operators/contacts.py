@@ -5,16 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywave.functions.clock import hour_start
 
-SLOT_MICROS = 3_600_000_000
-
-
-def _slot(micros: Column) -> Column:
-    return F.floor(micros / SLOT_MICROS)
+SECOND, HOUR = 1_000_000, 3_600  # microseconds, seconds
 
 
 def spot_activations(spots: DataFrame, onair: DataFrame,
@@ -22,35 +18,45 @@ def spot_activations(spots: DataFrame, onair: DataFrame,
     """Every spot with the transmitting station's latest on-the-air report before it was
     heard, at most ``max_age`` old.
 
-    Reports and spots are put in one time order per station and hour, and each spot takes
-    the last report before it.  So that no order spans more than an hour, the last report of an
-    hour is repeated at the start of the following ones until the next hour with a report.
-    Work grows with the rows, also for a station with a large share of them.
+    The reports that matter are found once for each station and second with a spot, and then
+    joined to the spots: the last one before that second, and those within it.  Seconds are put in
+    order per station and hour, at most 3,600 rows; so that no order spans more than an hour, the
+    last report of an hour is repeated at the start of the following ones until the next hour with
+    a report.  Spots are spread by station and second, so neither a busy station nor spots
+    without a call fill one task.
     """
     age = max_age // dt.timedelta(microseconds=1)
     micros = F.unix_micros(F.col("at_time"))
+    second, hour = F.floor(F.col("time") / SECOND), F.floor(F.col("second") / HOUR)
     reports = (onair.where(F.col("call").isNotNull()).groupBy(F.col("call").alias("txcall"), "at_time")
-               .agg(F.max("ext").alias("ext"))
-               .select("txcall", micros.alias("time"), F.struct(F.col("at_time").alias("report_at"), "ext").alias("report"))
-               .withColumn("slot", _slot(F.col("time"))))
-    last = reports.groupBy("txcall", "slot").agg(F.max("time").alias("time"), F.max_by("report", "time").alias("report"))
-    next_slot = F.lead("slot").over(Window.partitionBy("txcall").orderBy("slot"))
-    until = F.least(next_slot, _slot(F.col("time") + age))
-    carried = (last.withColumn("until", until).where("until > slot")
-               .select("txcall", "time", "report", F.explode(F.sequence(F.col("slot") + 1, F.col("until"))).alias("slot")))
+               .agg(F.max("ext").alias("ext")).withColumn("time", micros)
+               .groupBy("txcall", second.alias("second"))
+               .agg(F.array_sort(F.collect_list(F.struct("time", F.col("at_time").alias("report_at"), "ext"))).alias("within"))
+               .withColumns({"hour": hour, "last": F.element_at("within", -1)}))
+    of_hour = reports.groupBy("txcall", "hour").agg(F.max_by("last", "second").alias("last"))
+    next_hour = F.lead("hour").over(Window.partitionBy("txcall").orderBy("hour"))
+    until = F.least(next_hour, F.floor((F.col("last.time") + age) / (SECOND * HOUR)))
+    carried = (of_hour.withColumn("until", until).where("until > hour")
+               .select("txcall", "last", F.explode(F.sequence(F.col("hour") + 1, F.col("until"))).alias("hour")))
+
+    heard = (spots.withColumn("time", micros - F.coalesce("age_s", F.lit(0)).cast("long") * SECOND)
+             .select("at_time", "seq", "txcall", "rxcall", "hz", "time", second.alias("second")))
+    seconds = heard.where("txcall is not null").select("txcall", "second").distinct().withColumns(
+        {"hour": hour, "heard": F.lit(True)})
+    # What an hour takes over from earlier ones stands before its first second.
+    events = seconds.unionByName(reports, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    merged = events.groupBy("txcall", "hour", "second").agg(
+        F.max("heard").alias("heard"), F.first("within", ignorenulls=True).alias("within"), F.max("last").alias("last"))
+    earlier = Window.partitionBy("txcall", "hour").orderBy(F.col("second").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    known = (merged.withColumn("before", F.last("last", ignorenulls=True).over(earlier)).where("heard")
+             .select("txcall", "second", "within", "before"))
 
-    heard = micros - F.coalesce("age_s", F.lit(0)).cast("long") * 1_000_000
-    own = ["at_time", "seq", "rxcall", "hz"]
-    events = (spots.select("txcall", heard.alias("time"), F.struct(*own).alias("spot"))
-              .withColumn("slot", _slot(F.col("time")))
-              .unionByName(reports.unionByName(carried), allowMissingColumns=True))
-    # Reports come before spots of the same instant.
-    in_order = Window.partitionBy("txcall", "slot").orderBy("time", F.col("spot").isNotNull()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    found = events.withColumn("report", F.last("report", ignorenulls=True).over(in_order)).where("spot is not null")
-    fresh = F.col("time") - F.unix_micros("report.report_at") <= age
-    return found.select("spot.at_time", "spot.seq", "txcall", "spot.rxcall", "spot.hz",
-                        F.timestamp_micros("time").alias("heard_at"),
+    so_far = F.filter("within", lambda r: r["time"] <= F.col("time"))
+    report = F.coalesce(F.try_element_at(so_far, F.lit(-1)), F.col("before"))
+    found = heard.join(known, ["txcall", "second"], "left").withColumn("report", report)
+    fresh = F.col("time") - F.col("report.time") <= age
+    return found.select("at_time", "seq", "txcall", "rxcall", "hz", F.timestamp_micros("time").alias("heard_at"),
                         F.when(fresh, F.col("report.report_at")).alias("report_at"),
                         F.when(fresh, F.col("report.ext")).alias("ext"))
 

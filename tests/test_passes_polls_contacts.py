@@ -88,6 +88,17 @@ def test_spots_take_the_latest_report_of_the_last_day(spark):
     assert contacts.spot_activations(table, onair.limit(0)).where("report_at is null").count() == len(spots) + 2
 
 
+def test_reports_within_a_second_count_by_microsecond(spark):
+    def report(micros, ext):
+        return ("c", "s", at(microseconds=micros), 1, None, "AA1A", None, None, None, None, None, None, None, ext)
+
+    onair = spark.createDataFrame([report(m, str(m)) for m in (-7_200_000_000, 100, 200, 999_999, 1_000_000)], schemas.ONTHEAIR)
+    heard = {0: "-7200000000", 99: "-7200000000", 100: "100", 199: "100", 999_998: "200", 999_999: "999999", 1_000_001: "1000000"}
+    spots = spark.createDataFrame([("c", "s", at(microseconds=m), m, 0, "AA1A", None, "RX1", None, "CW", None, None, 7, None)
+                                   for m in heard], schemas.LIVESPOTS)
+    assert {r.seq: r.ext for r in contacts.spot_activations(spots, onair).collect()} == heard
+
+
 def test_empty_hours_lie_on_a_straight_line(spark):
     rows = [("c", "s", at(hours=h), 1, "Oslo", "DX_WxTemp", v) for h, v in
             [(0, "10.0 F"), (0.5, "20.0 F"), (3, "30.0 F"), (4, "1 C")]]
