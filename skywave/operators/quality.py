@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,25 @@ def envelope_check(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def column_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each column of each table: rows ``n``, ``nulls``, texts of length zero ``empties`` and
+    ``different`` values, compared exactly.
+
+    Equal values are counted before they are shuffled, so a value that fills a column costs
+    one row a task.
+    """
+    found = []
+    for name, df in tables.items():
+        values = df.select([F.col(c).cast("string").alias(c) for c in df.columns]).unpivot([], df.columns, "column_name", "value")
+        counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("copies"))
+        every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        audit = counted.groupBy("column_name").agg(
+            F.sum("copies").alias("n"), F.sum(F.when(F.col("value").isNull(), F.col("copies"))).alias("nulls"),
+            F.sum(F.when(F.col("value") == "", F.col("copies"))).alias("empties"), F.count("value").alias("different"))
+        found.append(every.join(audit, "column_name", "left").na.fill(0).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def quarantine_reason(captures: DataFrame):
     subject = trim_spaces(F.col("subject"))
     return (F.when(F.col("body").isNull(), "null_body")
