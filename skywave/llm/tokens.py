@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
+from struct import pack
+from typing import TYPE_CHECKING
+from unicodedata import is_normalized
 
 import numpy as np
 
-#: White space runs that cuts before blanks and line ends would split differently, the
-#: marker used to cut, and control characters that only some libraries take for white space.
-UNSAFE = re.compile(r"\s\s(?:\s|\Z)|[\x00\x1c-\x1f]")
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+#: White space runs that cuts before blanks and line ends would split differently, and the
+#: marker used to cut with control characters that only some libraries take for white space.
+#: Two patterns, as one for both takes twice as long.
+UNSAFE = re.compile(r"\s\s(?:\s|\Z)"), re.compile(r"[\x00\x1c-\x1f]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -20,17 +28,67 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def cut(text: str) -> list[str]:
-    """The text in pieces that each start at a blank or line end."""
-    return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
+    """The text in pieces: line ends, and words with the blank before them."""
+    return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
+
+
+class Spelling(dict):
+    """How a tokenizer's model spells each letter and blank, for ``str.translate``."""
+
+    def __init__(self, parts: Callable[[str], list[str]]):
+        self.parts = parts
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(self.parts(chr(code)))
+        return self[code]
+
+
+class KnownPieces(dict):
+    """Ids of the pieces met so far; a piece met for the first time is encoded.
+
+    Finding the words of a text takes a tokenizer far longer than encoding them.  Most new pieces are
+    a word of letters, perhaps after a blank and before punctuation, so they go straight to the
+    model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, code: str, older: dict[str, bytes]):
+        self.tokenizer, self.code, self.older = tokenizer, code, older
+        self.model = tokenizer.model
+        self.spelling = Spelling(self.parts)
+
+    def parts(self, text: str) -> list[str]:
+        """The words of a text as the model takes them."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def ids(self, parts: list[str]) -> bytes:
+        found = [token.id for part in parts for token in self.model.tokenize(part)]
+        return pack(f"<{len(found)}{self.code}", *found)
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            stem = piece.rstrip(punctuation)
+            word = stem.removeprefix(" ")
+            # A few capitals turn into a letter and a mark, and some letters join with the next.
+            if not word.lower().isalpha() or not is_normalized("NFC", word):
+                found = self.ids(self.parts(piece))
+            else:
+                found = self.ids([stem.translate(self.spelling)])
+                if len(stem) < len(piece):
+                    found += self[piece[len(stem):]]
+        self[piece] = found
+        return found
 
 
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file of a byte-pair encoder, whose tokens never
-    reach from a word over white space into the next.
+    reach from a word over white space or punctuation into the next.
 
-    A text is then the sequence of its pieces, each led by a blank or line end, and natural
-    text repeats most of them.  Each piece is encoded once and remembered, up to ``remembered`` pieces.  Texts
-    where a cut isn't safe are encoded whole.
+    A text is then the sequence of its pieces, and natural text repeats most of them.  Each piece is
+    encoded once and remembered, up to ``remembered`` pieces and as many older ones.  Texts where a
+    cut isn't safe are encoded whole.
     """
 
     def __init__(self, path: str, remembered: int = 400_000):
@@ -38,39 +96,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remembered = remembered
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id = min(added, default=None)
-        self.mark = added[self.mark_id].content if added else "\x00"
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def packed(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
-
-    def packed_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of many short pieces from one call, told apart by a special token."""
-        if self.mark_id is None or not pieces:
-            return self.packed(pieces)
-        joined = self.packed([self.mark.join(pieces)])[0]
-        size = self.dtype.itemsize
-        marks = (np.flatnonzero(np.frombuffer(joined, self.dtype) == self.mark_id) * size).tolist()
-        return [joined[a:b] for a, b in zip([0, *(m + size for m in marks)], [*marks, len(joined)])]
-
-    def encode(self, texts: list[str | None], group: int = 256) -> Iterator[bytes]:
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = self.pieces({})
+
+    def pieces(self, older: dict[str, bytes]) -> KnownPieces:
+        return KnownPieces(self.tokenizer, self.dtype.char, older)
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian ids of each text, ``dtype`` wide; a null text counts as empty."""
-        for at in range(0, len(texts), group):
-            part = [text or "" for text in texts[at:at + group]]
-            whole = [bool(UNSAFE.search(text)) or self.mark in text for text in part]
-            pieces = [[] if w else cut(text) for text, w in zip(part, whole)]
+        for text in texts:
+            text = text or ""
+            if any(p.search(text) for p in UNSAFE) or any(token in text for token in self.special):
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+                continue
             if len(self.known) > self.remembered:
-                self.known, self.older = {}, self.known
-            unseen = set().union(*pieces).difference(self.known)
-            self.known.update((p, self.older[p]) for p in unseen if p in self.older)
-            new = [p for p in unseen if p not in self.older]
-            self.known.update(zip(new, self.packed_pieces(new)))
-            for text, own, w in zip(part, pieces, whole):
-                yield self.packed([text])[0] if w else b"".join(map(self.known.__getitem__, own))
+                self.known.older = {}
+                self.known = self.pieces(self.known)
+            yield b"".join(map(self.known.__getitem__, cut(text)))
 
 
 @lru_cache(1)

@@ -200,6 +200,8 @@ def test_one_near_copy_stays_whatever_the_ids(spark):
 def test_word_encoder_equals_the_tokenizer(name):
     pick = random.Random(1)
     texts = ["".join(pick.choice(" ab\n\t.'s1é ") for _ in range(pick.randint(0, 16))) for _ in range(3000)]
+    letters = "aZéİΣσ각가ﬁßे\u0301'.,!-_1²½ \n"  # letters that change their number, join or carry marks
+    texts += ["".join(pick.choice(letters) for _ in range(pick.randint(0, 20))) for _ in range(5000)]
     texts += ["a<|endoftext|>b", "<|endoftext|>", "\x00 a\x1c b", BASE, ""]
     encoder = WordEncoder(tokenizer_path(name), remembered=50)
     want = [np.array(e.ids, encoder.dtype).tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
