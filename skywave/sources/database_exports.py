@@ -8,37 +8,51 @@ A file with line breaks inside quotes can't be cut into records without knowing
 lies inside quotes, so Spark's own reader takes each such file in one task.  Here a file is cut
 into blocks and lines first.  A line with an odd number of quotes opens or closes a quoted text
 that goes on over its end; counting these lines per block, then within each block, tells
-for every line of a file where its record begins.  No task holds more than a block.
+for every line of a file where its record begins.  No task holds more than a block, and only records
+that take several lines are shuffled.
 """
 
-from __future__ import annotations
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 #: A database text can't hold the character zero, so it tells null from the empty text.
 FORMAT = {"escape": '"', "nullValue": "\x00", "emptyValue": "", "lineSep": "\n", "multiLine": "true"}
 
 
+@F.pandas_udf(LongType())
+def odd_before(lines: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """How many ``odd`` lines stand before each line in its block; a task reads its blocks one by one, in order."""
+    last, seen = None, 0
+    for block, odd in lines:
+        before = odd.groupby(block).cumsum() - odd + (block == last) * seen
+        yield before
+        if len(block):
+            last, seen = block.iloc[-1], before.iloc[-1] + odd.iloc[-1]
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """(record, complete) for every record of the CSV files under ``path``, headers included.
 
     In a file that ends inside quotes, as one cut short does, the lines from the last opening
     quote on are returned one by one and aren't ``complete``.  Compressed files are one block each.
     """
-    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = spark.read.text(path, lineSep="\n").select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("odd"))
+        F.monotonically_increasing_id().alias("line"), (quotes % 2).cast("long").alias("odd"))
     file = Window.partitionBy("file")
     until_now = (Window.unboundedPreceding, -1)
     blocks = (lines.groupBy("file", "block").agg(F.sum("odd").alias("n"))
               .select("file", "block", F.sum("n").over(file).alias("turns_in_file"),
                       F.coalesce(F.sum("n").over(file.orderBy("block").rowsBetween(*until_now)), F.lit(0)).alias("before")))
-    in_block = Window.partitionBy("file", "block").orderBy("line").rowsBetween(*until_now)
-    turns = F.col("before") + F.coalesce(F.sum("odd").over(in_block), F.lit(0))
-    placed = lines.join(blocks, ["file", "block"]).withColumn("turns", turns)
+    in_block = odd_before.asNondeterministic()(F.xxhash64("file", "block"), "odd")
+    # There is one row a block, so the lines can stay where they were read.
+    placed = (lines.withColumn("in_block", in_block).join(F.broadcast(blocks), ["file", "block"])
+              .withColumn("turns", F.col("before") + F.col("in_block")))
 
     partial = (F.col("odd") == 1) | (F.col("turns") % 2 == 1)
     unclosed = (F.col("turns_in_file") % 2 == 1) & (F.col("turns") >= F.col("turns_in_file") - 1)

@@ -6,6 +6,7 @@ import csv
 import io
 import os
 import random
+import re
 
 import pytest
 
@@ -37,6 +38,16 @@ def test_records_are_found_whatever_the_blocks(spark, workdir):
     assert sorted(parsed) == sorted(rows + rows)
 
 
+def test_lines_stay_in_the_task_that_read_them(spark, workdir):
+    os.makedirs(workdir)
+    with open(f"{workdir}/a.csv", "w") as file:
+        file.write('a,b\n1,"two\nlines"\n2,x\n')
+    found = csv_records(spark, workdir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and not re.search(r"(Sort|Window) \[.*\bline#", plan)
+    assert sorted(r.record for r in found.collect()) == ['1,"two\nlines"', "2,x", "a,b"]
+
+
 def test_records_that_do_not_fit_are_set_aside_with_their_text(spark, workdir):
     bad = [f"1,{ENVELOPE},Oslo", f"1,{ENVELOPE},Oslo,k,more", "1,c,s,yesterday,1,Oslo,k", "1,c,s,,1,Oslo,k",
            "1,c,s,2024-03-10 12:00:00+00,one,Oslo,k", f'1,{ENVELOPE},"Os\nlo"']
