@@ -27,8 +27,7 @@ def run_upkeep(store: Store, run_at: dt.datetime) -> None:
     they got rows since; both rollups are recomputed from a week to a day before it.
     """
     spark, done = store.spark, []
-    for name in store.tables:
-        dates = store.compact_due(name, run_at, AGED)
+    for name, dates in store.compact_all_due(list(store.tables), run_at, AGED).items():
         done.append((run_at, name, len(dates), sum(dates.values()), run_at - AGED))
     for rollup, name in ROLLUPS:
         series = store.read(name, start=run_at - AGED)

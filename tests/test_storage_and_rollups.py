@@ -58,6 +58,15 @@ def test_compact_older_than_marks_only_old_dates(spark, workdir):
     assert sum(r.n for r in report.values()) == dx.count()
 
 
+def test_all_tables_are_compacted_at_once(spark, workdir):
+    store = Store(spark, workdir)
+    store.deliver("first", {name: read_table(spark, data_dir("sf0.001"), name) for name in ("dx_metrics", "ontheair")})
+    version, times = store.version(), spark.conf.get("spark.sql.parquet.outputTimestampType")
+    assert all(r.compacted for r in store.compact_older_than("2025-01-01").collect())
+    assert store.version() == version + 1
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == times
+
+
 def test_null_envelope_fails_the_write(spark, workdir):
     rows = [(None, "b", dt.datetime(2024, 1, 1, tzinfo=UTC), 0, "x", "Alt", "1")]
     df = spark.createDataFrame(rows, schemas.SATELLITE_METRICS)
